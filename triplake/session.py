@@ -74,3 +74,16 @@ def small_enough_to_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_R
     when the side turns out to be large.
     """
     return df.limit(max_rows + 1).count() <= max_rows
+
+
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write `df` as Parquet under the shared checkpoint folder and read it back.
+
+    This cuts the lineage of iterative jobs in one pass (an RDD checkpoint
+    computes the data twice and stores serialized rows), and the files stay
+    readable if the executor that wrote them is lost.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
