@@ -44,8 +44,16 @@ def trip_type_labels(trip_types: DataFrame) -> DataFrame:
 
 
 def maybe_broadcast(lookup: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark `lookup` for broadcast if it holds at most `max_rows` rows."""
-    return F.broadcast(lookup) if small_enough_to_broadcast(lookup, max_rows) else lookup
+    """Mark `lookup` for broadcast if it holds at most `max_rows` rows.
+
+    The verdict is remembered on the DataFrame, so a lookup joined several
+    times is counted once.
+    """
+    verdict = getattr(lookup, "_triplake_small", None)
+    if verdict is None:
+        verdict = small_enough_to_broadcast(lookup, max_rows)
+        lookup._triplake_small = verdict
+    return F.broadcast(lookup) if verdict else lookup
 
 
 def join_lookup(
@@ -56,13 +64,19 @@ def join_lookup(
     columns: dict[str, str],
     max_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Left-join `columns` (lookup name -> output name) of a one-row-per-key lookup."""
-    right = lookup.select(
-        F.col(lookup_key).alias("__lookup_key"),
-        *[F.col(src).alias(dst) for src, dst in columns.items()],
+    """Left-join `columns` (lookup name -> output name) of a one-row-per-key lookup.
+
+    The lookup is joined as it is and renamed afterwards, so joining the
+    same lookup twice (pickup and drop-off) plans one identical subtree that
+    Spark builds and broadcasts once.
+    """
+    right = maybe_broadcast(lookup, max_rows).alias("__lookup")
+    left = df.alias("__trips")
+    joined = left.join(right, F.col(f"__trips.{key}") == F.col(f"__lookup.{lookup_key}"), "left")
+    return joined.select(
+        *[F.col(f"__trips.`{c}`") for c in df.columns],
+        *[F.col(f"__lookup.`{src}`").alias(dst) for src, dst in columns.items()],
     )
-    right = maybe_broadcast(right, max_rows)
-    return df.join(right, df[key] == right["__lookup_key"], "left").drop("__lookup_key")
 
 
 def with_zone_names(
@@ -73,8 +87,14 @@ def with_zone_names(
     fields: tuple[str, ...] = ("borough", "zone"),
 ) -> DataFrame:
     """Append `<prefix>borough` and `<prefix>zone` for the location code in `key`."""
+    return join_lookup(trips, zone_names(zones), key, "location_id", {f: f"{prefix}{f}" for f in fields})
+
+
+def with_pickup_and_dropoff_names(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """pickup_borough, pickup_zone, dropoff_borough, dropoff_zone from one resolved lookup."""
     names = zone_names(zones)
-    return join_lookup(trips, names, key, "location_id", {f: f"{prefix}{f}" for f in fields})
+    out = join_lookup(trips, names, "PULocationID", "location_id", {"borough": "pickup_borough", "zone": "pickup_zone"})
+    return join_lookup(out, names, "DOLocationID", "location_id", {"borough": "dropoff_borough", "zone": "dropoff_zone"})
 
 
 def with_trip_type_label(trips: DataFrame, trip_types: DataFrame) -> DataFrame:

@@ -133,15 +133,22 @@ def lookup_key_conflicts(lookup: DataFrame, key: str = "location_id") -> DataFra
 def column_profile(df: DataFrame) -> DataFrame:
     """Per column: NULL count and exact number of distinct non-NULL values.
 
-    One scan: Spark plans the several distinct counts with a single Expand,
-    de-duplicating (column, value) pairs on the map side.
+    Each column gets its own two-level aggregate (distinct values with a
+    map-side combine, then a count), and the per-column results are unioned.
+    Column pruning makes every branch read only its own column, so together
+    they read the table once, without the row-multiplying Expand that
+    several DISTINCT aggregates in one `agg` would plan.
     """
-    aggs = []
-    for i, c in enumerate(df.columns):
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"n{i}"))
-        aggs.append(F.count_distinct(F.col(c)).alias(f"d{i}"))
-    wide = df.agg(*aggs)
-    pieces = ", ".join(f"'{c}', n{i}, d{i}" for i, c in enumerate(df.columns))
-    return wide.selectExpr(
-        f"stack({len(df.columns)}, {pieces}) AS (column_name, null_count, distinct_count)"
-    )
+    parts = []
+    for c in df.columns:
+        values = df.select(F.col(c).alias("v")).groupBy("v").agg(F.count(F.lit(1)).alias("n"))
+        parts.append(
+            values.agg(
+                F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
+                F.count("v").alias("distinct_count"),
+            ).select(F.lit(c).alias("column_name"), "null_count", "distinct_count")
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

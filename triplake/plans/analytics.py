@@ -222,9 +222,7 @@ def _refined(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trips_with_zone_names(spark: SparkSession, root: str) -> DataFrame:
-    zones = tables.taxi_zones(spark, root)
-    trips = L.with_zone_names(_refined(spark, root), zones, "PULocationID", "pickup_")
-    return L.with_zone_names(trips, zones, "DOLocationID", "dropoff_")
+    return L.with_pickup_and_dropoff_names(_refined(spark, root), tables.taxi_zones(spark, root))
 
 
 def trips_with_trip_type_label(spark: SparkSession, root: str) -> DataFrame:
