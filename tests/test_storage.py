@@ -144,3 +144,15 @@ def test_audited_refine_skips_bad_files(spark, tmp_root):
     report = lake.run_trips_audited(spark, layout)
     assert report.where(~F.col("ok")).count() == 1
     assert spark.read.parquet(layout.silver_trips).count() == R.refine_trips(golden_trips(spark)).count()
+
+
+def test_command_line_runs_the_lake(spark, tmp_root):
+    from triplake.__main__ import main
+
+    layout = _bronze(spark, tmp_root)
+    main(["--bronze", layout.bronze, "--silver", layout.silver, "--gold", layout.gold, "--database", layout.database])
+    assert spark.table(layout.table("trip_main_table")).count() == R.refine_trips(golden_trips(spark)).count()
+    main(["--bronze", layout.bronze, "--silver", layout.silver + "_inc", "--gold", layout.gold, "--stage", "incremental"])
+    main(["--bronze", layout.bronze, "--silver", layout.silver + "_inc", "--gold", layout.gold, "--stage", "incremental"])
+    assert spark.read.parquet(layout.silver + "_inc/trip").count() == R.refine_trips(golden_trips(spark)).count()
+    spark.sql(f"DROP DATABASE {layout.database} CASCADE")
