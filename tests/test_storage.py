@@ -156,3 +156,13 @@ def test_command_line_runs_the_lake(spark, tmp_root):
     main(["--bronze", layout.bronze, "--silver", layout.silver + "_inc", "--gold", layout.gold, "--stage", "incremental"])
     assert spark.read.parquet(layout.silver + "_inc/trip").count() == R.refine_trips(golden_trips(spark)).count()
     spark.sql(f"DROP DATABASE {layout.database} CASCADE")
+
+
+@pytest.mark.parametrize("job,sql", [
+    (lake.silver_parquet_append, lake.SILVER_PARQUET_APPEND_SQL),
+    (lake.rejected_trips_quarantine, lake.REJECTED_TRIPS_QUARANTINE_SQL),
+], ids=["silver_parquet_append", "rejected_trips_quarantine"])
+def test_layer_jobs_match_duckdb(spark, sf001, job, sql):
+    from tests.oracle import assert_same, duck
+
+    assert_same(job(spark, sf001), duck(sf001), sql)

@@ -12,8 +12,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from triplake import tables
 from triplake.operators import refine as R
-from triplake.session import use_utc
+from triplake.plans.refined import REFINED_TRIPS_SQL, REJECTED_TRIPS_SQL
+from triplake.session import new_work_dir, use_utc
 from triplake.sinks import append_checked, ensure_database, publish_table, write_path
 from triplake.sources import audit_trip_files, list_files, read_csv, read_parquet, read_table, read_trips
 
@@ -191,3 +193,37 @@ def run_trips_incremental(
 
     raw = S.file_stream(spark, layout.bronze_trips, RAW_TRIP_SCHEMA, files_per_batch)
     return S.append_to_files(S.refine_stream(raw), layout.silver_trips, checkpoint, available_now)
+
+
+# --- Table-level jobs over a folder of lake tables -------------------------
+
+# DuckDB statements of the same results, over the lake tables as views.
+SILVER_PARQUET_APPEND_SQL = f"{REFINED_TRIPS_SQL} UNION ALL {REFINED_TRIPS_SQL}"
+REJECTED_TRIPS_QUARANTINE_SQL = REJECTED_TRIPS_SQL
+
+
+def silver_parquet_append(spark: SparkSession, root: str) -> DataFrame:
+    """Append the refined trips to a new silver folder twice and read it back.
+
+    Shows the append semantics of silver: every run adds a full copy, and
+    nothing is deduplicated (trips carry no key). The folder is a new run
+    folder under the shared checkpoint root.
+    """
+    folder = f"{new_work_dir(spark, 'silver-append')}/trip"
+    refined = R.refine_trips(tables.trip_records(spark, root))
+    write_path(refined, folder, "append")
+    write_path(refined, folder, "append")
+    return read_parquet(spark, folder)
+
+
+def rejected_trips_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Refined trips to silver trip and the rejected ones, with reasons, beside it.
+
+    The raw table is read as stored, so the quarantine keeps every stored
+    column (airport_fee included) for later inspection.
+    """
+    run = new_work_dir(spark, "quarantine")
+    raw = tables.trip_records(spark, root)
+    write_path(R.refine_trips(raw), f"{run}/silver/trip")
+    quarantine_trips(raw, f"{run}/silver/trip_quarantine")
+    return read_parquet(spark, f"{run}/silver/trip_quarantine")
