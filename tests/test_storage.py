@@ -166,3 +166,13 @@ def test_layer_jobs_match_duckdb(spark, sf001, job, sql):
     from tests.oracle import assert_same, duck
 
     assert_same(job(spark, sf001), duck(sf001), sql)
+
+
+def test_partitioned_silver_prunes_directories(spark, tmp_root):
+    layout = _bronze(spark, tmp_root)
+    layout = lake.Layout(layout.bronze, layout.silver, layout.gold, silver_trip_partitions=("trip_year", "trip_month"))
+    lake.run_trips(spark, layout)
+    back = spark.read.parquet(layout.silver_trips)
+    assert back.count() == R.refine_trips(golden_trips(spark)).count()
+    plan = back.where("trip_year = 2024 AND trip_month = 5")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(trip_year" in plan

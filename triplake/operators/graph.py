@@ -36,6 +36,20 @@ def _materialize(df: DataFrame) -> DataFrame:
     return materialize(df, "graph")
 
 
+# Rows per task for the small, repeatedly scanned graph tables.
+ROWS_PER_TASK = 2_000_000
+
+
+def _sized(df: DataFrame) -> DataFrame:
+    """Group a written table's splits so each task scans about ROWS_PER_TASK rows.
+
+    The count comes from Parquet footers; `coalesce` on a file scan only
+    groups splits, so no shuffle is added.
+    """
+    tasks = max(1, -(-df.count() // ROWS_PER_TASK))
+    return df.coalesce(tasks) if df.rdd.getNumPartitions() > tasks else df
+
+
 def pagerank(
     trips: DataFrame,
     damping: float = 0.85,
@@ -77,14 +91,14 @@ def pagerank(
     dangling = nodes.join(out.select(F.col("src").alias("code")), "code", "left_anti")
     n_dangling = dangling.count()
     in_weight = p.groupBy("dst").agg(F.sum("p").alias("col"))
-    links = _materialize(
+    links = _sized(_materialize(
         p.select(*link(F.col("src"), real, F.col("dst"), real, F.lit(d) * F.col("p")))
         .union(dangling.select(*link(F.col("code"), real, zero, shared, F.lit(d / n))))
         .union(in_weight.select(*link(zero, shared, F.col("dst"), real, F.lit(d) * F.col("col"))))
         .union(spark.range(1).select(*link(zero, shared, zero, shared, F.lit(d * n_dangling / n))))
         .union(nodes.select(*link(F.col("code"), real, F.col("code"), real, F.lit(1.0), True)))
         .union(spark.range(1).select(*link(zero, shared, zero, shared, F.lit(1.0), True)))
-    )
+    ))
     teleport = (1.0 - d) / n
     state = nodes.select("code", real.alias("z"), F.lit(1.0 / n).alias("v"), F.lit(None).cast("double").alias("prev")).union(
         spark.range(1).select(zero.alias("code"), shared.alias("z"), F.lit(0.0).alias("v"), F.lit(None).cast("double").alias("prev"))
@@ -118,7 +132,7 @@ def pagerank(
     while done < max_iterations:
         for _ in range(steps_per_checkpoint):
             state = step(state)
-        state = _materialize(state)
+        state = _sized(_materialize(state))
         done += steps_per_checkpoint
         delta = ranks_of(state).agg(F.max(F.abs(F.col("rank") - F.col("prev")))).first()[0]
         if delta is not None and delta <= tolerance:

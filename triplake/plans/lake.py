@@ -34,6 +34,9 @@ class Layout:
     database: str = "gold2"
     table_format: str = "parquet"
     silver_mode: str = "append"
+    # Optional layout of silver trip for large feeds, e.g. ("trip_year", "trip_month").
+    silver_trip_partitions: tuple[str, ...] = ()
+    max_records_per_file: int | None = None
 
     # bronze inputs
     @property
@@ -103,7 +106,13 @@ def refined_bronze_trips(spark: SparkSession, layout: Layout) -> DataFrame:
 
 def run_trips(spark: SparkSession, layout: Layout) -> None:
     """Bronze trip Parquet -> refine -> silver Parquet (no shuffle)."""
-    write_path(refined_bronze_trips(spark, layout), layout.silver_trips, layout.silver_mode)
+    write_path(
+        refined_bronze_trips(spark, layout),
+        layout.silver_trips,
+        layout.silver_mode,
+        partition_by=layout.silver_trip_partitions,
+        max_records_per_file=layout.max_records_per_file,
+    )
 
 
 def run_trips_audited(spark: SparkSession, layout: Layout) -> DataFrame:

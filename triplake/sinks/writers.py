@@ -20,9 +20,27 @@ class SchemaMismatchError(ValueError):
     """A batch's columns differ from the data already at the target."""
 
 
-def write_path(df: DataFrame, path: str, mode: str = "append", fmt: str = "parquet") -> None:
-    """Write `df` to a folder; appends add files, reruns add copies."""
-    df.write.format(fmt).mode(mode).save(path)
+def write_path(
+    df: DataFrame,
+    path: str,
+    mode: str = "append",
+    fmt: str = "parquet",
+    partition_by: tuple[str, ...] = (),
+    max_records_per_file: int | None = None,
+) -> None:
+    """Write `df` to a folder; appends add files, reruns add copies.
+
+    `partition_by` lays the folder out in `column=value` directories, so later
+    reads filtered on those columns skip whole directories (readers then see
+    the partition columns last). `max_records_per_file` caps file size when
+    input splits are large.
+    """
+    writer = df.write.format(fmt).mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    if max_records_per_file:
+        writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
+    writer.save(path)
 
 
 def _existing_schema(spark: SparkSession, path: str, fmt: str) -> T.StructType | None:
