@@ -35,7 +35,7 @@ def test_measures(spark, ansi):
         assert row.tip_percentage == tip, case[0]
 
 
-def test_filter_verdicts_and_quarantine(spark, ansi):
+def test_filter_decisions_and_quarantine(spark, ansi):
     raw = golden_trips(spark)
     kept = {r.PULocationID - 100 for r in R.keep_positive(raw).collect()}
     assert kept == {i for i, c in enumerate(GOLDEN) if c[7]}

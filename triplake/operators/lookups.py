@@ -46,14 +46,14 @@ def trip_type_labels(trip_types: DataFrame) -> DataFrame:
 def maybe_broadcast(lookup: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark `lookup` for broadcast if it holds at most `max_rows` rows.
 
-    The verdict is remembered on the DataFrame, so a lookup joined several
-    times is counted once.
+    The outcome of the check is remembered on the DataFrame, so a lookup
+    joined several times is counted once.
     """
-    verdict = getattr(lookup, "_triplake_small", None)
-    if verdict is None:
-        verdict = small_enough_to_broadcast(lookup, max_rows)
-        lookup._triplake_small = verdict
-    return F.broadcast(lookup) if verdict else lookup
+    fits = getattr(lookup, "_triplake_small", None)
+    if fits is None:
+        fits = small_enough_to_broadcast(lookup, max_rows)
+        lookup._triplake_small = fits
+    return F.broadcast(lookup) if fits else lookup
 
 
 def join_lookup(

@@ -24,8 +24,8 @@ from triplake.sources import audit_trip_files, list_files, read_csv, read_parque
 class Layout:
     """Where each layer lives and how gold is written.
 
-    `silver_mode` is "append" (each run adds a copy, like the original
-    notebooks) or "overwrite" (a repeatable full refresh).
+    `silver_mode` is "append" (each run adds a full copy) or "overwrite" (a
+    repeatable full refresh).
     """
 
     bronze: str
