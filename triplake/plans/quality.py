@@ -42,7 +42,8 @@ WHERE lpep_pickup_datetime < TIMESTAMPTZ '2024-01-01 00:00:00+00'
 
 IMPLAUSIBLE_DURATIONS_SQL = """
 SELECT * EXCLUDE (s), CASE WHEN s <= 0 THEN 'not_after' ELSE 'over_day' END AS issue, s AS seconds
-FROM (SELECT *, date_diff('second', lpep_pickup_datetime, lpep_dropoff_datetime) AS s FROM trip_records)
+FROM (SELECT *, date_diff('second', timezone('UTC', lpep_pickup_datetime),
+                       timezone('UTC', lpep_dropoff_datetime)) AS s FROM trip_records)
 WHERE s <= 0 OR s > 86400
 """
 

@@ -14,7 +14,7 @@ from triplake.operators import refine as R
 _R2 = "round(({x})::VARCHAR::DECIMAL(38,20), 2)::DOUBLE"
 
 DURATION_SQL_EXPR = _R2.format(
-    x="date_diff('second', lpep_pickup_datetime, lpep_dropoff_datetime) / 60"
+    x="date_diff('second', timezone('UTC', lpep_pickup_datetime), timezone('UTC', lpep_dropoff_datetime)) / 60"
 )
 COST_PER_MILE_SQL_EXPR = _R2.format(
     x="CASE WHEN trip_distance > 0 THEN total_amount / trip_distance ELSE 0 END"
