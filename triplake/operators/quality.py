@@ -130,25 +130,44 @@ def lookup_key_conflicts(lookup: DataFrame, key: str = "location_id") -> DataFra
     )
 
 
+def _value_key(df: DataFrame, column: str) -> F.Column:
+    """A string that is equal for two values exactly when Spark groups them together.
+
+    Floating -0.0 folds into 0.0 (and every NaN into one NaN), as Spark's
+    grouping does; timestamps use epoch microseconds, which stay distinct
+    in any session time zone.
+    """
+    kind = dict(df.dtypes)[column]
+    c = F.col(column)
+    if kind in ("double", "float"):
+        c = F.when(c == 0, F.lit(0.0)).otherwise(c)
+    elif kind == "timestamp":
+        c = F.unix_micros(c)
+    elif kind == "timestamp_ntz":
+        c = F.unix_micros(F.to_timestamp(c))
+    return c.cast("string")
+
+
 def column_profile(df: DataFrame) -> DataFrame:
     """Per column: NULL count and exact number of distinct non-NULL values.
 
-    Each column gets its own two-level aggregate (distinct values with a
-    map-side combine, then a count), and the per-column results are unioned.
-    Column pruning makes every branch read only its own column, so together
-    they read the table once, without the row-multiplying Expand that
-    several DISTINCT aggregates in one `agg` would plan.
+    One scan: each row becomes one (column, value) pair per column, pairs are
+    de-duplicated with a map-side combine before the only shuffle, and a
+    second aggregate counts them per column. The pairs stream from the
+    generator into the hash aggregate without being stored.
     """
-    parts = []
-    for c in df.columns:
-        values = df.select(F.col(c).alias("v")).groupBy("v").agg(F.count(F.lit(1)).alias("n"))
-        parts.append(
-            values.agg(
-                F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
-                F.count("v").alias("distinct_count"),
-            ).select(F.lit(c).alias("column_name"), "null_count", "distinct_count")
+    names = df.columns
+    pairs = df.select(
+        F.inline(
+            F.array(
+                *[F.struct(F.lit(i).alias("k"), _value_key(df, c).alias("v")) for i, c in enumerate(names)]
+            )
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    )
+    distinct_values = pairs.groupBy("k", "v").agg(F.count(F.lit(1)).alias("n"))
+    per_column = distinct_values.groupBy("k").agg(
+        F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
+        F.count("v").alias("distinct_count"),
+    )
+    label = F.element_at(F.array(*[F.lit(c) for c in names]), F.col("k") + 1)
+    return per_column.select(label.alias("column_name"), "null_count", "distinct_count")
