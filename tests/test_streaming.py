@@ -69,3 +69,46 @@ def test_windows(spark, tmp_root):
     assert sum(hourly.values()) == trips.where(F.col("lpep_pickup_datetime").isNotNull()).count()
     sliding = S.sliding_revenue(trips)
     assert sliding.agg(F.sum("trips")).first()[0] == 4 * sum(hourly.values())
+
+
+def _land_days(spark, folder: str, batches: list[list[str]]) -> None:
+    """Land one file per batch of made-up pickups (one trip per pickup), oldest first."""
+    from tests.trips_fixture import raw_row
+
+    for i, pickups in enumerate(batches):
+        rows = [raw_row(j, p, p, 1, 2.0, 10.0, 1.0) for j, p in enumerate(pickups)]
+        spark.createDataFrame(rows, RAW_TRIP_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+        files = sorted(f for f in os.listdir(folder) if f.startswith("part-"))
+        newest = max(files, key=lambda f: os.path.getmtime(os.path.join(folder, f)))
+        os.utime(os.path.join(folder, newest), (1_700_000_000 + i, 1_700_000_000 + i))
+
+
+BATCHES = [
+    ["2024-03-10 08:00:00", "2024-03-10 09:00:00"],
+    ["2024-03-20 08:00:00"],
+    ["2024-03-15 08:00:00", "2024-03-21 08:00:00"],
+]
+
+
+def test_late_rows_are_those_behind_the_previous_maximum(spark, tmp_root):
+    landing = os.path.join(tmp_root, "landing")
+    _land_days(spark, landing, BATCHES)
+    raw = S.file_stream(spark, landing, RAW_TRIP_SCHEMA, files_per_batch=1)
+    q = S.start_late_rows(raw, os.path.join(tmp_root, "late"), os.path.join(tmp_root, "ck"), 2 * 86400)
+    q.awaitTermination(120)
+    late = spark.read.parquet(os.path.join(tmp_root, "late")).collect()
+    # After batch 2 the largest pickup is 03-20 08:00, so the watermark is 03-18 08:00.
+    assert [str(r.lpep_pickup_datetime) for r in late] == ["2024-03-15 08:00:00"]
+    assert str(late[0].watermark) == "2024-03-18 08:00:00"
+
+
+def test_watermarked_days_close_once_and_drop_late_rows(spark, tmp_root):
+    landing = os.path.join(tmp_root, "landing")
+    _land_days(spark, landing, BATCHES)
+    refined = S.refine_stream(S.file_stream(spark, landing, RAW_TRIP_SCHEMA, files_per_batch=1))
+    sink = os.path.join(tmp_root, "daily")
+    q = S.append_to_files(S.daily_counts_watermarked(refined, "2 days"), sink, os.path.join(tmp_root, "ck"))
+    q.awaitTermination(120)
+    rows = {str(r.pickup_date): r.trips for r in spark.read.parquet(sink).collect()}
+    # 03-10 closes (watermark reaches 03-19); 03-15 arrives too late; 03-20 and 03-21 stay open.
+    assert rows == {"2024-03-10": 2}
