@@ -46,3 +46,13 @@ def test_failed_replacement_keeps_old_rows(spark, tmp_root):
         publish_table(broken, name)
     assert sorted(r.id for r in spark.table(name).collect()) == [10, 11, 12]
     spark.sql(f"DROP DATABASE {db} CASCADE")
+
+
+def test_orc_tables_are_replaced_through_versions(spark, tmp_root):
+    db = "orc_case_" + os.path.basename(tmp_root).replace("-", "_")
+    ensure_database(spark, db, os.path.join(tmp_root, "db"))
+    first = publish_table(spark.range(3), f"{db}.t", fmt="orc")
+    second = publish_table(spark.range(5), f"{db}.t", fmt="orc")
+    assert first != second and spark.table(f"{db}.t").count() == 5
+    assert spark.read.orc(first).count() == 3
+    spark.sql(f"DROP DATABASE {db} CASCADE")

@@ -91,26 +91,30 @@ def _table_location(spark: SparkSession, name: str) -> str | None:
     return None
 
 
+# Table formats whose own commit protocol makes an overwrite atomic.
+TRANSACTIONAL_FORMATS = {"delta", "iceberg", "hudi"}
+
+
 def publish_table(df: DataFrame, name: str, fmt: str = "parquet") -> str:
     """Replace the rows of catalog table `name` (database.table) with `df`.
 
-    Delta (and other transactional formats) replace atomically by
-    themselves. For Parquet, the rows go to a new version folder under the
-    database location first; only after that write commits is the table
-    pointed at it. A failure mid-write therefore leaves the previous version
+    Delta, Iceberg and Hudi replace atomically by themselves. For plain
+    file formats (Parquet, ORC, ...), the rows go to a new version folder
+    under the database location first; only after that write commits is the
+    table pointed at it. A failure mid-write therefore leaves the previous version
     in place and readable. Earlier version folders are kept, as the data
     behind older readers; storage lifecycle rules can expire them.
     Returns the location now holding the table's rows.
     """
     spark = df.sparkSession
-    if fmt != "parquet":
+    if fmt.lower() in TRANSACTIONAL_FORMATS:
         df.write.format(fmt).mode("overwrite").option("overwriteSchema", "true").saveAsTable(name)
         return _table_location(spark, name) or name
     database, _, table = name.rpartition(".")
     base = _database_location(spark, database or spark.catalog.currentDatabase())
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     version = f"{base}/{table}/v{stamp}-{uuid.uuid4().hex[:8]}"
-    df.write.format("parquet").mode("errorifexists").save(version)
+    df.write.format(fmt).mode("errorifexists").save(version)
     same_schema = False
     if spark.catalog.tableExists(name):
         same_schema = _describe(spark.table(name).schema) == _describe(df.schema)
@@ -119,5 +123,5 @@ def publish_table(df: DataFrame, name: str, fmt: str = "parquet") -> str:
         spark.sql(f"REFRESH TABLE {_quote(name)}")
     else:
         spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
-        spark.sql(f"CREATE TABLE {_quote(name)} USING parquet LOCATION '{version}'")
+        spark.sql(f"CREATE TABLE {_quote(name)} USING {fmt} LOCATION '{version}'")
     return version
