@@ -140,56 +140,75 @@ def pagerank(
     return ranks_of(state).select("code", "rank")
 
 
-def connected_components(trips: DataFrame, max_iterations: int = 1000) -> DataFrame:
-    """Label each code with the smallest code of its undirected component.
+def _relax(values: DataFrame, links: DataFrame, value: str, cost: int) -> DataFrame:
+    """One relaxation step: each code takes the least of its own value and its
+    in-neighbours' values plus `cost`; reads `values` once.
 
-    Labels spread along edges, each node taking the least label among
-    itself and its neighbours, until no label changes.
+    `links` holds (src, dst) edges plus a (v, v) self row per code, so the
+    own value comes through the same join. `changed` tells whether a
+    neighbour improved the value.
     """
-    pairs = flow_edges(trips).select("src", "dst")
-    undirected = _materialize(
-        pairs.union(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+    sent = links.join(values.select(F.col("code").alias("src"), F.col(value).alias("__v")), "src").select(
+        F.col("dst").alias("code"),
+        F.when(F.col("src") == F.col("dst"), F.col("__v")).alias("__own"),
+        F.when(F.col("src") != F.col("dst"), F.col("__v") + F.lit(cost)).alias("__offer"),
+    )
+    return sent.groupBy("code").agg(
+        F.least(F.min("__own"), F.coalesce(F.min("__offer"), F.min("__own"))).alias(value),
+        F.coalesce(F.min("__offer") < F.min("__own"), F.min("__own").isNull() & F.min("__offer").isNotNull()).alias(
+            "changed"
+        ),
     )
-    labels = _materialize(flow_nodes(trips).select("code", F.col("code").alias("component")))
-    for _ in range(max_iterations):
-        offered = (
-            labels.join(undirected, labels["code"] == undirected["src"])
-            .groupBy(F.col("dst").alias("code"))
-            .agg(F.min("component").alias("offer"))
-        )
-        updated = _materialize(
-            labels.join(offered, "code", "left").select(
-                "code",
-                F.least("component", F.coalesce("offer", "component")).alias("component"),
-                (F.col("offer") < F.col("component")).alias("changed"),
-            )
-        )
-        changed = updated.where("changed").limit(1).count()
-        labels = updated.select("code", "component")
-        if changed == 0:
-            break
-    return labels
 
 
-def hops_from(trips: DataFrame, hub: int, max_iterations: int = 1000) -> DataFrame:
-    """Fewest directed trip legs from `hub` to every reachable code (BFS)."""
-    spark = trips.sparkSession
-    edges = _materialize(flow_edges(trips).select("src", "dst"))
-    visited = spark.createDataFrame([(int(hub), 0)], "code bigint, hops int")
-    frontier = visited
-    for depth in range(1, max_iterations + 1):
-        reached = (
-            frontier.join(edges, frontier["code"] == edges["src"])
-            .select(F.col("dst").alias("code"))
-            .distinct()
-            .join(visited, "code", "left_anti")
-            .withColumn("hops", F.lit(depth))
-        )
-        frontier = _materialize(reached)
-        if frontier.limit(1).count() == 0:
+def _relax_until_stable(
+    values: DataFrame, links: DataFrame, value: str, cost: int, max_iterations: int, steps_per_write: int
+) -> DataFrame:
+    done = 0
+    while done < max_iterations:
+        for _ in range(steps_per_write):
+            values = _relax(values, links, value, cost)
+        values = _sized(_materialize(values))
+        done += steps_per_write
+        if values.where("changed").limit(1).count() == 0:
             break
-        visited = _materialize(visited.union(frontier))
-    return visited
+    return values.drop("changed")
+
+
+def connected_components(trips: DataFrame, max_iterations: int = 1000, steps_per_write: int = 4) -> DataFrame:
+    """Label each code with the smallest code of its undirected component.
+
+    Labels spread along edges in both directions, each code taking the
+    least label among itself and its neighbours, until no label changes.
+    Each step reads the labels once, so several steps run per written state.
+    """
+    nodes = flow_nodes(trips)
+    pairs = flow_edges(trips).select("src", "dst")
+    links = _sized(_materialize(
+        pairs.union(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        .union(nodes.select(F.col("code").alias("src"), F.col("code").alias("dst")))
+        .distinct()
+    ))
+    labels = nodes.select("code", F.col("code").alias("component"))
+    return _relax_until_stable(labels, links, "component", 0, max_iterations, steps_per_write)
+
+
+def hops_from(trips: DataFrame, hub: int, max_iterations: int = 1000, steps_per_write: int = 4) -> DataFrame:
+    """Fewest directed trip legs from `hub` to every reachable code.
+
+    A min-plus relaxation over the edges (unreached codes hold NULL), run
+    until no distance changes; equal to breadth-first search, and each step
+    reads the distances once so several steps run per written state.
+    """
+    nodes = flow_nodes(trips)
+    links = _sized(_materialize(
+        flow_edges(trips).select("src", "dst").union(nodes.select(F.col("code").alias("src"), F.col("code").alias("dst")))
+    ))
+    start = nodes.select(
+        "code", F.when(F.col("code") == F.lit(int(hub)), F.lit(0)).cast("int").alias("hops")
+    )
+    dist = _relax_until_stable(start, links, "hops", 1, max_iterations, steps_per_write)
+    return dist.where(F.col("hops").isNotNull())
 
 
 def busiest_pickup(trips: DataFrame) -> int | None:
