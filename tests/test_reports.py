@@ -35,6 +35,7 @@ CASES = [
     (Q.trips_deduplicated, Q.TRIPS_DEDUPLICATED_SQL),
     (Q.pickup_out_of_period, Q.PICKUP_OUT_OF_PERIOD_SQL),
     (Q.implausible_durations, Q.IMPLAUSIBLE_DURATIONS_SQL),
+    (Q.implausible_speeds, Q.IMPLAUSIBLE_SPEEDS_SQL),
     (Q.charge_total_mismatch, Q.CHARGE_TOTAL_MISMATCH_SQL),
     (Q.orphan_zone_codes, Q.ORPHAN_ZONE_CODES_SQL),
     (Q.orphan_trip_type_codes, Q.ORPHAN_TRIP_TYPE_CODES_SQL),

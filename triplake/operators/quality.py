@@ -83,6 +83,18 @@ def implausible_durations(trips: DataFrame, max_seconds: int = 86400) -> DataFra
     )
 
 
+def implausible_speeds(trips: DataFrame, max_mph: float = 100.0) -> DataFrame:
+    """Trips whose average speed, distance over whole-second duration, exceeds `max_mph`.
+
+    Only trips with a positive distance and a positive duration have a
+    speed; the others are left to the duration and validity checks.
+    """
+    s = seconds_between(PICKUP, DROPOFF)
+    speed = F.col("trip_distance") / (s / F.lit(3600.0))
+    kept = trips.where((s > 0) & (F.col("trip_distance") > 0))
+    return kept.withColumn("speed_mph", speed).where(F.col("speed_mph") > max_mph)
+
+
 def charge_total_mismatch(trips: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Trips whose total differs from the sum of itemised charges by > `tolerance`."""
     charges = F.coalesce(F.col(CHARGE_COLUMNS[0]), F.lit(0.0))

@@ -47,6 +47,13 @@ FROM (SELECT *, date_diff('second', timezone('UTC', lpep_pickup_datetime),
 WHERE s <= 0 OR s > 86400
 """
 
+IMPLAUSIBLE_SPEEDS_SQL = """
+SELECT * EXCLUDE (s), trip_distance / (s / 3600.0) AS speed_mph
+FROM (SELECT *, date_diff('second', timezone('UTC', lpep_pickup_datetime),
+                       timezone('UTC', lpep_dropoff_datetime)) AS s FROM trip_records)
+WHERE s > 0 AND trip_distance > 0 AND trip_distance / (s / 3600.0) > 100
+"""
+
 CHARGE_TOTAL_MISMATCH_SQL = """
 SELECT *, total_amount - charges_sum AS difference FROM (
   SELECT *, coalesce(fare_amount, 0) + coalesce(extra, 0) + coalesce(mta_tax, 0)
@@ -109,6 +116,10 @@ def implausible_durations(spark: SparkSession, root: str) -> DataFrame:
     return Q.implausible_durations(tables.trip_records(spark, root))
 
 
+def implausible_speeds(spark: SparkSession, root: str) -> DataFrame:
+    return Q.implausible_speeds(tables.trip_records(spark, root), 100.0)
+
+
 def charge_total_mismatch(spark: SparkSession, root: str) -> DataFrame:
     return Q.charge_total_mismatch(tables.trip_records(spark, root))
 
