@@ -16,6 +16,7 @@ from triplake.operators.lookups import join_lookup, zone_names
 from triplake.operators.quantiles import nearest_rank_quantiles
 
 PICKUP = "lpep_pickup_datetime"
+NAME_COLUMNS = {"borough": "borough", "zone": "zone"}
 
 
 def daily_summary(trips: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def zone_pickup_totals(trips: DataFrame, zones: DataFrame) -> DataFrame:
     per_zone = trips.groupBy("PULocationID").agg(
         F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue")
     )
-    named = join_lookup(per_zone, zone_names(zones), "PULocationID", "location_id", {"borough": "borough", "zone": "zone"})
+    named = join_lookup(per_zone, zone_names(zones), "PULocationID", "location_id", NAME_COLUMNS)
     share = F.col("trips") / F.sum("trips").over(Window.partitionBy())
     return named.select("PULocationID", "borough", "zone", "trips", "revenue", share.alias("trip_share"))
 
@@ -117,7 +118,7 @@ def revenue_rollup_borough_zone(trips: DataFrame, zones: DataFrame) -> DataFrame
     per_code = trips.groupBy("PULocationID").agg(
         F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue")
     )
-    named = join_lookup(per_code, zone_names(zones), "PULocationID", "location_id", {"borough": "borough", "zone": "zone"})
+    named = join_lookup(per_code, zone_names(zones), "PULocationID", "location_id", NAME_COLUMNS)
     rolled = named.rollup("borough", "zone").agg(
         F.sum("trips").alias("trips"),
         F.sum("revenue").alias("revenue"),

@@ -100,8 +100,9 @@ def pagerank(
         .union(spark.range(1).select(*link(zero, shared, zero, shared, F.lit(1.0), True)))
     ))
     teleport = (1.0 - d) / n
-    state = nodes.select("code", real.alias("z"), F.lit(1.0 / n).alias("v"), F.lit(None).cast("double").alias("prev")).union(
-        spark.range(1).select(zero.alias("code"), shared.alias("z"), F.lit(0.0).alias("v"), F.lit(None).cast("double").alias("prev"))
+    no_prev = F.lit(None).cast("double").alias("prev")
+    state = nodes.select("code", real.alias("z"), F.lit(1.0 / n).alias("v"), no_prev).union(
+        spark.range(1).select(zero.alias("code"), shared.alias("z"), F.lit(0.0).alias("v"), no_prev)
     )
     small = n + 1 <= DEFAULT_BROADCAST_ROWS
 
@@ -202,7 +203,9 @@ def hops_from(trips: DataFrame, hub: int, max_iterations: int = 1000, steps_per_
     """
     nodes = flow_nodes(trips)
     links = _sized(_materialize(
-        flow_edges(trips).select("src", "dst").union(nodes.select(F.col("code").alias("src"), F.col("code").alias("dst")))
+        flow_edges(trips)
+        .select("src", "dst")
+        .union(nodes.select(F.col("code").alias("src"), F.col("code").alias("dst")))
     ))
     start = nodes.select(
         "code", F.when(F.col("code") == F.lit(int(hub)), F.lit(0)).cast("int").alias("hops")

@@ -94,7 +94,8 @@ def with_pickup_and_dropoff_names(trips: DataFrame, zones: DataFrame) -> DataFra
     """pickup_borough, pickup_zone, dropoff_borough, dropoff_zone from one resolved lookup."""
     names = zone_names(zones)
     out = join_lookup(trips, names, "PULocationID", "location_id", {"borough": "pickup_borough", "zone": "pickup_zone"})
-    return join_lookup(out, names, "DOLocationID", "location_id", {"borough": "dropoff_borough", "zone": "dropoff_zone"})
+    dropoff = {"borough": "dropoff_borough", "zone": "dropoff_zone"}
+    return join_lookup(out, names, "DOLocationID", "location_id", dropoff)
 
 
 def with_trip_type_label(trips: DataFrame, trip_types: DataFrame) -> DataFrame:

@@ -153,7 +153,8 @@ def run_publish(spark: SparkSession, layout: Layout) -> None:
     zones = read_parquet(spark, layout.silver_zones)
     append_checked(zones, layout.gold_zone_path, layout.table_format)
     publish_table(zones, layout.table(GOLD_ZONE_TABLE), layout.table_format)
-    publish_table(read_parquet(spark, layout.silver_trip_types), layout.table(GOLD_TRIP_TYPE_TABLE), layout.table_format)
+    trip_types = read_parquet(spark, layout.silver_trip_types)
+    publish_table(trip_types, layout.table(GOLD_TRIP_TYPE_TABLE), layout.table_format)
     publish_table(read_parquet(spark, layout.silver_trips), layout.table(GOLD_TRIP_TABLE), layout.table_format)
 
 

@@ -196,18 +196,16 @@ def audit_trip_files(files: DataFrame, schema: T.StructType = RAW_TRIP_SCHEMA) -
         .select("path", F.inline(declared_columns))
     )
     joined = expected.join(stored, ["path", "key"], "full_outer")
-    accepted = F.create_map(
-        *[x for k, vs in _WIDENS_TO.items() for x in (F.lit(k), F.array(*[F.lit(v) for v in sorted(vs)]))]
-    )
-    compatible = (F.col("stored_type") == F.col("declared_type")) | F.coalesce(
-        F.array_contains(F.coalesce(accepted[F.col("declared_type")], F.array().cast("array<string>")), F.col("stored_type")),
-        F.lit(False),
-    )
+    stored_type, declared_type = F.col("stored_type"), F.col("declared_type")
+    compatible = stored_type == declared_type
+    for target, sources in _WIDENS_TO.items():
+        compatible = compatible | ((declared_type == target) & stored_type.isin(*sorted(sources)))
+    both = F.col("declared").isNotNull() & F.col("column").isNotNull()
     flagged = joined.select(
         "path",
         F.when(F.col("column").isNull(), F.col("declared")).alias("missing"),
         F.when(F.col("declared").isNull(), F.col("column")).alias("extra"),
-        F.when(F.col("declared").isNotNull() & F.col("column").isNotNull() & ~compatible, F.col("declared")).alias("incompatible"),
+        F.when(both & ~compatible, F.col("declared")).alias("incompatible"),
     )
     report = flagged.groupBy("path").agg(
         F.array_sort(F.collect_list("missing")).alias("missing"),
