@@ -7,6 +7,8 @@ opened by the tasks that own the paths, never in a driver-side loop.
 
 from __future__ import annotations
 
+import sys
+
 import datetime as dt
 from collections.abc import Iterator
 
@@ -14,6 +16,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.fs as pafs
 import pyarrow.parquet as pq
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -226,3 +229,8 @@ def read_table_snapshot(spark: SparkSession, name: str) -> DataFrame:
     if not location:
         return spark.table(name)
     return spark.read.format(provider).load(location)
+
+
+# Tasks run this module's pandas functions; pickling them by value lets
+# Python workers run them even where the package is not on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

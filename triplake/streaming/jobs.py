@@ -10,9 +10,12 @@ publish a complete snapshot per micro-batch.
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Callable
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -243,3 +246,8 @@ def start_late_rows(
     fn = late_rows_writer(spark, sink, f"{checkpoint}/watermarks", lateness_seconds)
     writer = raw.writeStream.option("checkpointLocation", f"{checkpoint}/query").foreachBatch(fn)
     return _trigger(writer, available_now).start()
+
+
+# Tasks run this module's pandas functions; pickling them by value lets
+# Python workers run them even where the package is not on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
