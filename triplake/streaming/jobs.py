@@ -214,12 +214,11 @@ def late_rows_writer(
     """
 
     def previous_max(batch_id: int):
+        # Every batch leaves its state row, so any failure to read the previous
+        # one must fail this batch (and be retried) rather than drop its output.
         if batch_id == 0:
             return None
-        try:
-            rows = spark.read.parquet(f"{state}/batch={batch_id - 1}").collect()
-        except Exception:
-            return None
+        rows = spark.read.parquet(f"{state}/batch={batch_id - 1}").collect()
         return rows[0]["max_pickup"] if rows else None
 
     def write(batch: DataFrame, batch_id: int) -> None:
