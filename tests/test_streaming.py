@@ -112,3 +112,19 @@ def test_watermarked_days_close_once_and_drop_late_rows(spark, tmp_root):
     rows = {str(r.pickup_date): r.trips for r in spark.read.parquet(sink).collect()}
     # 03-10 closes (watermark reaches 03-19); 03-15 arrives too late; 03-20 and 03-21 stay open.
     assert rows == {"2024-03-10": 2}
+
+
+def test_snapshot_table_keeps_whole_versions(spark, tmp_root):
+    from triplake.sinks import ensure_database
+
+    landing = os.path.join(tmp_root, "landing")
+    _land(spark, landing)
+    db = "snap_" + os.path.basename(tmp_root).replace("-", "_")
+    ensure_database(spark, db, os.path.join(tmp_root, "db"))
+    raw = lambda: S.file_stream(spark, landing, RAW_TRIP_SCHEMA, files_per_batch=1)
+    _run_twice(lambda now: S.snapshot_to_table(S.zone_totals(S.refine_stream(raw())), f"{db}.totals", os.path.join(tmp_root, "ck"), now))
+    totals = {r.PULocationID: r.trips for r in spark.table(f"{db}.totals").collect()}
+    assert totals and all(v == 3 for v in totals.values())
+    versions = os.listdir(os.path.join(tmp_root, "db", "totals"))
+    assert 1 <= len([v for v in versions if v.startswith("v")]) <= 4
+    spark.sql(f"DROP DATABASE {db} CASCADE")

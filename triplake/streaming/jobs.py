@@ -24,6 +24,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from triplake.operators import refine as R
 from triplake.session import use_utc
+from triplake.sinks.writers import TRANSACTIONAL_FORMATS, publish_table
 from triplake.sources.files import is_data_file
 
 PICKUP = "lpep_pickup_datetime"
@@ -63,7 +64,8 @@ def snapshot_to_files(
 
     A replayed batch rewrites the same snapshot, so restarts neither lose
     nor double-count rows: the counts live in the checkpointed state, not in
-    the sink.
+    the sink. A reader during a rewrite can find the folder empty; use
+    `snapshot_to_table` where others read the result while the stream runs.
     """
 
     def write(batch: DataFrame, _batch_id: int) -> None:
@@ -73,6 +75,44 @@ def snapshot_to_files(
     return _trigger(writer, available_now).start()
 
 
+def _remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process wrote earlier in the same run (any Hadoop file system)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+def snapshot_to_table(
+    df: DataFrame,
+    name: str,
+    checkpoint: str,
+    available_now: bool = True,
+    fmt: str = "parquet",
+    keep_versions: int = 2,
+) -> StreamingQuery:
+    """Run an aggregation in complete mode, replacing catalog table `name` per batch.
+
+    Each micro-batch's complete result is published with `publish_table`:
+    written to a new version folder, then swapped in, so readers of the table
+    always see a whole snapshot. Of the version folders this query writes in
+    this run, the newest `keep_versions` are kept (a reader may still be
+    scanning the previous one) and older ones are removed.
+    """
+    spark = df.sparkSession
+    made: list[str] = []
+
+    def write(batch: DataFrame, _batch_id: int) -> None:
+        version = publish_table(batch, name, fmt)
+        if fmt.lower() in TRANSACTIONAL_FORMATS:
+            return
+        made.append(version)
+        while len(made) > keep_versions:
+            _remove_own_folder(spark, made.pop(0))
+
+    writer = df.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _trigger(writer, available_now).start()
+
+
 def refine_stream(raw: DataFrame) -> DataFrame:
     """Refined rows of a raw trip stream (same rules as the batch refine)."""
     return R.refine_trips(raw)
