@@ -128,3 +128,14 @@ def test_snapshot_table_keeps_whole_versions(spark, tmp_root):
     versions = os.listdir(os.path.join(tmp_root, "db", "totals"))
     assert 1 <= len([v for v in versions if v.startswith("v")]) <= 4
     spark.sql(f"DROP DATABASE {db} CASCADE")
+
+
+def test_bounded_dedupe_drops_copies_within_the_delay(spark, tmp_root):
+    landing = os.path.join(tmp_root, "landing")
+    _land(spark, landing, copies=2)
+    raw = S.file_stream(spark, landing, RAW_TRIP_SCHEMA, files_per_batch=1)
+    raw = raw.where(F.col("lpep_pickup_datetime").isNotNull())
+    sink = os.path.join(tmp_root, "dedupe")
+    S.append_to_files(S.distinct_records(raw, within="3650 days"), sink, os.path.join(tmp_root, "ck")).awaitTermination(120)
+    expected = golden_trips(spark).where(F.col("lpep_pickup_datetime").isNotNull()).distinct().count()
+    assert spark.read.parquet(sink).count() == expected

@@ -150,13 +150,19 @@ def zone_totals(refined: DataFrame) -> DataFrame:
     )
 
 
-def distinct_records(raw: DataFrame) -> DataFrame:
-    """Pass each distinct record once, however far back its first copy came.
-
-    The seen-rows state is kept in the checkpoint (use the RocksDB state
-    store provider for large feeds); it grows with the distinct rows.
+def distinct_records(raw: DataFrame, within: str | None = None, event_time: str = PICKUP) -> DataFrame:
+    """Pass each distinct record once.
+
+    By default a repeat is dropped however far back its first copy came: the
+    seen rows stay in checkpointed state (use the RocksDB state store
+    provider for large feeds), growing with the distinct rows. With
+    `within` (e.g. "3 days"), a copy is recognised only while it arrives
+    within that event-time delay of the watermark, and state for older rows
+    is dropped, which bounds the state by the delay.
     """
-    return raw.dropDuplicates()
+    if within is None:
+        return raw.dropDuplicates()
+    return raw.withWatermark(event_time, within).dropDuplicatesWithinWatermark()
 
 
 def landed_data_files(listing: DataFrame) -> DataFrame:
