@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from triplake import tables
 from triplake.operators import refine as R
 from triplake.plans.refined import REFINED_TRIPS_SQL, REJECTED_TRIPS_SQL
-from triplake.session import new_work_dir, use_utc
+from triplake.session import materialize, new_work_dir, use_utc
 from triplake.sinks import append_checked, ensure_database, publish_table, write_path
 from triplake.sources import audit_trip_files, list_files, read_csv, read_parquet, read_table, read_trips
 
@@ -122,7 +122,9 @@ def run_trips_audited(spark: SparkSession, layout: Layout) -> DataFrame:
     of the refine instead of failing it.
     """
     use_utc(spark)
-    report = audit_trip_files(list_files(spark, layout.bronze_trips)).cache()
+    # Written once to the shared checkpoint folder: the list of accepted files
+    # and the returned report come from the same footers, read one time.
+    report = materialize(audit_trip_files(list_files(spark, layout.bronze_trips)), "bronze-audit")
     good = [r.path for r in report.where("ok").select("path").collect()]
     if good:
         trips = R.refine_trips(read_trips(spark, good, recursive=False))
