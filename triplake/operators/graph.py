@@ -74,12 +74,17 @@ def pagerank(
     """
     spark = trips.sparkSession
     nodes = _materialize(flow_nodes(trips))
-    n = nodes.count()
-    if n == 0:
-        return spark.createDataFrame([], "code bigint, rank double")
     d = float(damping)
     edges = flow_edges(trips)
-    out = edges.groupBy("src").agg(F.sum("weight").alias("out"))
+    out = _materialize(edges.groupBy("src").agg(F.sum("weight").alias("out")))
+    # Node count and dangling-node count in one pass over the (small) node table.
+    has_out = out.select(F.col("src").alias("code"), F.lit(True).alias("__has_out"))
+    counts = nodes.join(has_out, "code", "left").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("__has_out").isNull()).alias("dangling")
+    ).first()
+    n, n_dangling = counts["n"], counts["dangling"]
+    if n == 0:
+        return spark.createDataFrame([], "code bigint, rank double")
     p = edges.join(out, "src").select("src", "dst", (F.col("weight") / F.col("out")).alias("p"))
     real, shared = F.lit(False), F.lit(True)
     zero = F.lit(0).cast("bigint")
@@ -89,7 +94,6 @@ def pagerank(
                 weight.cast("double").alias("w"), F.lit(is_self).alias("self")]
 
     dangling = nodes.join(out.select(F.col("src").alias("code")), "code", "left_anti")
-    n_dangling = dangling.count()
     in_weight = p.groupBy("dst").agg(F.sum("p").alias("col"))
     links = _sized(_materialize(
         p.select(*link(F.col("src"), real, F.col("dst"), real, F.lit(d) * F.col("p")))
