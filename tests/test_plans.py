@@ -51,3 +51,15 @@ def test_refining_batches_equals_refining_their_union(spark):
     together = R.refine_trips(first).unionByName(R.refine_trips(second))
     assert together.exceptAll(R.refine_trips(raw)).count() == 0
     assert together.count() == R.refine_trips(raw).count()
+
+
+def test_hot_zone_is_split_before_the_gap_window(spark, sf001):
+    plan = _plan(analytics.zone_longest_pickup_gap(spark, sf001))
+    exchanges = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+    assert exchanges, plan
+    assert any("PULocationID" in e and "__b" in e for e in exchanges)
+
+
+def test_quantiles_combine_on_the_map_side(spark, sf001):
+    plan = _plan(analytics.duration_percentiles_monthly(spark, sf001))
+    assert "partial_count" in plan
