@@ -27,11 +27,18 @@ ROWS = 500  # documents encoded at a time
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
     """`ids` as one run of bits, the highest bit of each id first."""
-    spread = np.unpackbits(ids.astype(">u4").view(np.uint8).reshape(-1, 4), axis=1)
+    octets = ids.astype(">u4").view(np.uint8).reshape(-1, 4)
+    if bits % 8 == 0:  # whole bytes need no spreading
+        return octets[:, 4 - bits // 8 :].tobytes()
+    spread = np.unpackbits(octets, axis=1)
     return np.packbits(spread[:, 32 - bits :]).tobytes()
 
 
 def unpack(data: bytes, bits: int, count: int) -> np.ndarray:
+    if bits % 8 == 0:
+        octets = np.zeros((count, 4), np.uint8)
+        octets[:, 4 - bits // 8 :] = np.frombuffer(data, np.uint8).reshape(count, bits // 8)
+        return octets.view(">u4").ravel().astype("<u4")
     spread = np.zeros((count, 32), np.uint8)
     spread[:, 32 - bits :] = np.unpackbits(np.frombuffer(data, np.uint8), count=count * bits).reshape(count, bits)
     return np.packbits(spread, axis=1).view(">u4").ravel().astype("<u4")
