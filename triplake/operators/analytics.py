@@ -133,12 +133,18 @@ def revenue_rollup_borough_zone(trips: DataFrame, zones: DataFrame) -> DataFrame
 
 
 def vendor_payment_cube(trips: DataFrame) -> DataFrame:
-    """CUBE(VendorID, payment_type) with flags telling subtotals from NULL values."""
-    cubed = trips.cube("VendorID", "payment_type").agg(
+    """CUBE(VendorID, payment_type) with flags telling subtotals from NULL values.
+
+    Trips are first summed per pair of codes, so that the cube copies those few rows.
+    """
+    pairs = trips.groupBy("VendorID", "payment_type").agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue")
+    )
+    cubed = pairs.cube("VendorID", "payment_type").agg(
         F.grouping("VendorID").alias("g_vendor"),
         F.grouping("payment_type").alias("g_payment"),
-        F.count(F.lit(1)).alias("trips"),
-        F.sum("total_amount").alias("revenue"),
+        F.coalesce(F.sum("trips"), F.lit(0)).alias("trips"),
+        F.sum("revenue").alias("revenue"),
     )
     return cubed.select(
         (F.col("g_vendor") == 0).alias("by_vendor"),

@@ -142,6 +142,8 @@ def pagerank(
         delta = ranks_of(state).agg(F.max(F.abs(F.col("rank") - F.col("prev")))).first()[0]
         if delta is not None and delta <= tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks still move by more than {tolerance} after {done} iterations")
     return ranks_of(state).select("code", "rank")
 
 
@@ -177,6 +179,8 @@ def _relax_until_stable(
         done += steps_per_write
         if values.where("changed").limit(1).count() == 0:
             break
+    else:
+        raise RuntimeError(f"values still change after {done} iterations")
     return values.drop("changed")
 
 

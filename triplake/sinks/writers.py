@@ -15,6 +15,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from triplake.session import materialize
+
 
 class SchemaMismatchError(ValueError):
     """A batch's columns differ from the data already at the target."""
@@ -34,7 +36,13 @@ def write_path(
     reads filtered on those columns skip whole directories (readers then see
     the partition columns last). `max_records_per_file` caps file size when
     input splits are large.
+
+    Spark empties the folder before it overwrites it, so the rows are computed
+    and written to the shared checkpoint folder first: a bad input file then
+    fails the job while the old rows are still there.
     """
+    if mode == "overwrite":
+        df = materialize(df, "overwrite")
     writer = df.write.format(fmt).mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -46,8 +54,10 @@ def write_path(
 def _existing_schema(spark: SparkSession, path: str, fmt: str) -> T.StructType | None:
     try:
         return spark.read.format(fmt).load(path).schema
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def _describe(schema: T.StructType) -> list[tuple[str, str]]:
@@ -83,12 +93,10 @@ def _database_location(spark: SparkSession, database: str) -> str:
     return spark.catalog.getDatabase(database).locationUri.rstrip("/")
 
 
-def _table_location(spark: SparkSession, name: str) -> str | None:
+def _table_detail(spark: SparkSession, name: str, detail: str) -> str | None:
+    """What the catalog states about a table, such as its Location or Provider."""
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").collect()
-    for r in rows:
-        if r.col_name == "Location":
-            return r.data_type
-    return None
+    return next((r.data_type for r in reversed(rows) if r.col_name == detail), None)
 
 
 # Table formats whose own commit protocol makes an overwrite atomic.
@@ -109,16 +117,17 @@ def publish_table(df: DataFrame, name: str, fmt: str = "parquet") -> str:
     spark = df.sparkSession
     if fmt.lower() in TRANSACTIONAL_FORMATS:
         df.write.format(fmt).mode("overwrite").option("overwriteSchema", "true").saveAsTable(name)
-        return _table_location(spark, name) or name
+        return _table_detail(spark, name, "Location") or name
     database, _, table = name.rpartition(".")
     base = _database_location(spark, database or spark.catalog.currentDatabase())
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     version = f"{base}/{table}/v{stamp}-{uuid.uuid4().hex[:8]}"
     df.write.format(fmt).mode("errorifexists").save(version)
-    same_schema = False
+    fits = False
     if spark.catalog.tableExists(name):
-        same_schema = _describe(spark.table(name).schema) == _describe(df.schema)
-    if same_schema:
+        same_format = (_table_detail(spark, name, "Provider") or "").lower() == fmt.lower()
+        fits = same_format and _describe(spark.table(name).schema) == _describe(df.schema)
+    if fits:
         spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{version}'")
         spark.sql(f"REFRESH TABLE {_quote(name)}")
     else:

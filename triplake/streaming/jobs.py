@@ -37,9 +37,15 @@ def file_stream(
     files_per_batch: int | None = None,
     fmt: str = "parquet",
 ) -> DataFrame:
-    """Stream the files under `path` (any depth), oldest first."""
+    """Stream the files under `path` (any depth), oldest first.
+
+    Files count whatever their modification time: Spark would otherwise skip
+    those over a week older than the newest one, such as copies that kept
+    their times.
+    """
     use_utc(spark)
     reader = spark.readStream.format(fmt).schema(schema).option("recursiveFileLookup", True)
+    reader = reader.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.load(path)
@@ -224,21 +230,20 @@ def _close_days(key, batches, state):
 def daily_counts_watermarked(
     refined: DataFrame,
     lateness: str = "2 days",
-    period: tuple[str, str] | None = None,
+    before: str | None = None,
 ) -> DataFrame:
     """Daily trip counts and revenue, each day emitted once the watermark closes it.
 
     A row whose pickup lies behind the watermark (the largest pickup of
     earlier micro-batches minus `lateness`) when it arrives is dropped, and
     a day is emitted exactly once, when the watermark passes its end. The
-    state is one (count, revenue) pair per open day. `period` bounds the
-    pickups that may drive the watermark: a single bad meter clock far in
-    the future would otherwise close every open day at once.
+    state is one (count, revenue) pair per open day. Pickups from `before` on
+    are left out: a single bad meter clock far in the future would otherwise
+    close every open day at once.
     """
     rows = refined.where(F.col(PICKUP).isNotNull())
-    if period is not None:
-        lo, hi = period
-        rows = rows.where((F.col(PICKUP) >= F.to_timestamp(F.lit(lo))) & (F.col(PICKUP) < F.to_timestamp(F.lit(hi))))
+    if before is not None:
+        rows = rows.where(F.col(PICKUP) < F.to_timestamp(F.lit(before)))
     keyed = rows.select(F.to_date(PICKUP).alias("pickup_date"), PICKUP, "total_amount").withWatermark(
         PICKUP, lateness
     )
@@ -248,7 +253,7 @@ def daily_counts_watermarked(
 
 
 def late_rows_writer(
-    spark: SparkSession, sink: str, state: str, lateness_seconds: int
+    spark: SparkSession, sink: str, state: str, lateness_seconds: int, before: str | None = None
 ) -> Callable[[DataFrame, int], None]:
     """A `foreachBatch` function writing the rows that arrive behind the watermark.
 
@@ -256,7 +261,8 @@ def late_rows_writer(
     minus the allowed lateness, as Spark defines it. That maximum is kept as
     one small Parquet row per batch id under `state`, so a replayed batch
     reads the same watermark and rewrites the same output folder
-    (`batch_id=<n>`, which readers see as a column).
+    (`batch_id=<n>`, which readers see as a column). Pickups from `before` on
+    come from bad meter clocks and do not move the watermark.
     """
 
     def previous_max(batch_id: int):
@@ -269,11 +275,12 @@ def late_rows_writer(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         seen = previous_max(batch_id)
-        if seen is not None:
-            watermark = F.lit(seen) - F.expr(f"INTERVAL {int(lateness_seconds)} SECONDS")
-            late = batch.where(F.col(PICKUP) < watermark).withColumn("watermark", watermark)
-            late.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
-        batch_max = batch.agg(F.max(PICKUP).alias("m")).collect()[0]["m"]
+        # Without an earlier batch nothing is late; the empty output still gives readers the columns.
+        watermark = F.lit(seen).cast("timestamp") - F.expr(f"INTERVAL {int(lateness_seconds)} SECONDS")
+        late = batch.where(F.col(PICKUP) < watermark).withColumn("watermark", watermark)
+        late.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        drives = F.lit(True) if before is None else F.col(PICKUP) < F.to_timestamp(F.lit(before))
+        batch_max = batch.agg(F.max(F.when(drives, F.col(PICKUP))).alias("m")).collect()[0]["m"]
         if seen is not None and (batch_max is None or seen > batch_max):
             batch_max = seen
         spark.createDataFrame([(batch_max,)], "max_pickup timestamp").write.mode("overwrite").parquet(
@@ -284,11 +291,12 @@ def late_rows_writer(
 
 
 def start_late_rows(
-    raw: DataFrame, sink: str, checkpoint: str, lateness_seconds: int = 2 * 86400, available_now: bool = True
+    raw: DataFrame, sink: str, checkpoint: str, lateness_seconds: int = 2 * 86400, available_now: bool = True,
+    before: str | None = None,
 ) -> StreamingQuery:
     """Side output of the rows whose pickup is behind the watermark on arrival."""
     spark = raw.sparkSession
-    fn = late_rows_writer(spark, sink, f"{checkpoint}/watermarks", lateness_seconds)
+    fn = late_rows_writer(spark, sink, f"{checkpoint}/watermarks", lateness_seconds, before)
     writer = raw.writeStream.option("checkpointLocation", f"{checkpoint}/query").foreachBatch(fn)
     return _trigger(writer, available_now).start()
 
