@@ -69,7 +69,7 @@ def test_components_match_union_find(spark):
 
 def test_hops_match_bfs(spark):
     trips = _trips(spark)
-    hub = G.busiest_pickup(trips)
+    hub = G.busiest_pickup(G.flow_pairs(trips))
     assert hub == 1
     adj = defaultdict(set)
     for a, b in PAIRS:
@@ -87,6 +87,6 @@ def test_hops_match_bfs(spark):
 
 
 def test_edges_skip_self_loops_and_count_repeats(spark):
-    edges = {(r.src, r.dst): r.weight for r in G.flow_edges(_trips(spark)).collect()}
+    edges = {(r.src, r.dst): r.weight for r in G.flow_edges(G.flow_pairs(_trips(spark))).collect()}
     assert edges[(1, 3)] == 2.0 and (5, 5) not in edges
-    assert G.flow_nodes(_trips(spark)).where(F.col("code") == 20).count() == 1
+    assert G.flow_nodes(G.flow_pairs(_trips(spark))).where(F.col("code") == 20).count() == 1

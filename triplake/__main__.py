@@ -2,7 +2,7 @@
 
     spark-submit -m triplake --bronze s3a://lake/bronze --silver s3a://lake/silver \
         --gold s3a://lake/gold [--database gold2] [--format parquet|delta] \
-        [--silver-mode append|overwrite] [--stage all|trip-types|zones|trips|publish|incremental]
+        [--silver-mode append|overwrite] [--stage all|all-audited|trip-types|zones|trips|quarantine|publish|clean-up|incremental]
         [--checkpoint FOLDER]
 
 The session comes from the submitting environment (`getOrCreate`); the job
@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 
 from triplake.plans import lake
 from triplake.session import use_utc
+from triplake.sinks import drop_old_versions
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -31,7 +32,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument(
         "--stage",
         default="all",
-        choices=["all", "trip-types", "zones", "trips", "publish", "incremental"],
+        choices=[
+            "all", "all-audited", "trip-types", "zones", "trips", "quarantine", "publish", "clean-up", "incremental"
+        ],
     )
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("triplake").getOrCreate()
@@ -46,6 +49,8 @@ def main(argv: list[str] | None = None) -> None:
     )
     if args.stage == "all":
         lake.run_all(spark, layout)
+    elif args.stage == "all-audited":
+        lake.run_all_audited(spark, layout).orderBy("pickup_month").show(1000, truncate=False)
     elif args.stage == "trip-types":
         lake.run_trip_types(spark, layout)
     elif args.stage == "zones":
@@ -54,6 +59,10 @@ def main(argv: list[str] | None = None) -> None:
         lake.run_trips(spark, layout)
     elif args.stage == "publish":
         lake.run_publish(spark, layout)
+    elif args.stage == "quarantine":
+        lake.run_quarantine(spark, layout)
+    elif args.stage == "clean-up":
+        drop_old_versions(spark, layout.database)
     else:
         checkpoint = args.checkpoint or f"{layout.silver}/_checkpoints/trip"
         lake.run_trips_incremental(spark, layout, checkpoint).awaitTermination()

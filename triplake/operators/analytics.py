@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from triplake.operators.lookups import join_lookup, zone_names
 from triplake.operators.quantiles import nearest_rank_quantiles
+from triplake.session import materialize
 
 PICKUP = "lpep_pickup_datetime"
 NAME_COLUMNS = {"borough": "borough", "zone": "zone"}
@@ -114,15 +115,27 @@ def payment_tip_share(trips: DataFrame) -> DataFrame:
 
 
 def revenue_rollup_borough_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """ROLLUP(borough, zone) of pickup revenue with an explicit level column."""
+    """ROLLUP(borough, zone) of pickup revenue with an explicit level column.
+
+    A row that stands for no trip joins the totals per code, so that the grand
+    total is there (0 trips) even when there are no trips.
+    """
     per_code = trips.groupBy("PULocationID").agg(
         F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue")
     )
     named = join_lookup(per_code, zone_names(zones), "PULocationID", "location_id", NAME_COLUMNS)
-    rolled = named.rollup("borough", "zone").agg(
-        F.sum("trips").alias("trips"),
-        F.sum("revenue").alias("revenue"),
-        F.grouping_id().alias("gid"),
+    no_trip = trips.sparkSession.range(1).select(
+        F.lit(None).cast("string").alias("borough"),
+        F.lit(None).cast("string").alias("zone"),
+        F.lit(0).cast("bigint").alias("trips"),
+        F.lit(None).cast("double").alias("revenue"),
+    )
+    rolled = (
+        named.select("borough", "zone", "trips", "revenue")
+        .union(no_trip)
+        .rollup("borough", "zone")
+        .agg(F.sum("trips").alias("trips"), F.sum("revenue").alias("revenue"), F.grouping_id().alias("gid"))
+        .where((F.col("trips") > 0) | (F.col("gid") == 3))
     )
     level = (
         F.when(F.col("gid") == 0, F.lit("zone"))
@@ -290,13 +303,17 @@ def borough_month_over_month(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def fare_outliers_by_zone(trips: DataFrame, k: float = 3.0) -> DataFrame:
-    """Trips whose cost per mile exceeds their zone's q75 + k * (q75 - q25)."""
+    """Trips whose cost per mile exceeds their zone's q75 + k * (q75 - q25).
+
+    The fences are written once, since they are counted before they are joined.
+    """
     fences = nearest_rank_quantiles(
         trips, ["PULocationID"], "cost_per_mile", {"q25": 0.25, "q75": 0.75}
     ).select(
         "PULocationID",
         (F.col("q75") + F.lit(k) * (F.col("q75") - F.col("q25"))).alias("upper_fence"),
     )
+    fences = materialize(fences, "zone-fences")
     flagged = join_lookup(trips, fences, "PULocationID", "PULocationID", {"upper_fence": "upper_fence"})
     return flagged.where(F.col("cost_per_mile") > F.col("upper_fence"))
 

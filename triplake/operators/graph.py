@@ -16,20 +16,25 @@ from pyspark.sql import functions as F
 from triplake.session import DEFAULT_BROADCAST_ROWS, materialize
 
 
-def flow_edges(trips: DataFrame) -> DataFrame:
-    """Directed (src, dst, weight) edges between different codes, weight = trips."""
-    return (
-        trips.where(F.col("PULocationID") != F.col("DOLocationID"))
-        .groupBy(F.col("PULocationID").alias("src"), F.col("DOLocationID").alias("dst"))
-        .agg(F.count(F.lit(1)).cast("double").alias("weight"))
+def flow_pairs(trips: DataFrame) -> DataFrame:
+    """Trips per (src, dst) pair of codes, pairs of a code with itself included.
+
+    Nodes, edges and the busiest pickup all follow from these few rows, so a
+    job that writes them first scans the trips once.
+    """
+    return trips.groupBy(F.col("PULocationID").alias("src"), F.col("DOLocationID").alias("dst")).agg(
+        F.count(F.lit(1)).alias("trips")
     )
 
 
-def flow_nodes(trips: DataFrame) -> DataFrame:
+def flow_edges(pairs: DataFrame) -> DataFrame:
+    """Directed (src, dst, weight) edges between different codes, weight = trips."""
+    return pairs.where(F.col("src") != F.col("dst")).select("src", "dst", F.col("trips").cast("double").alias("weight"))
+
+
+def flow_nodes(pairs: DataFrame) -> DataFrame:
     """Every code seen as a pickup or a drop-off."""
-    pu = trips.select(F.col("PULocationID").alias("code"))
-    do = trips.select(F.col("DOLocationID").alias("code"))
-    return pu.union(do).distinct()
+    return pairs.select(F.col("src").alias("code")).union(pairs.select(F.col("dst").alias("code"))).distinct()
 
 
 def _materialize(df: DataFrame) -> DataFrame:
@@ -73,9 +78,10 @@ def pagerank(
     plain iteration step for step.
     """
     spark = trips.sparkSession
-    nodes = _materialize(flow_nodes(trips))
+    pairs = _materialize(flow_pairs(trips))
+    nodes = _materialize(flow_nodes(pairs))
     d = float(damping)
-    edges = flow_edges(trips)
+    edges = flow_edges(pairs)
     out = _materialize(edges.groupBy("src").agg(F.sum("weight").alias("out")))
     # Node count and dangling-node count in one pass over the (small) node table.
     has_out = out.select(F.col("src").alias("code"), F.lit(True).alias("__has_out"))
@@ -191,10 +197,11 @@ def connected_components(trips: DataFrame, max_iterations: int = 1000, steps_per
     least label among itself and its neighbours, until no label changes.
     Each step reads the labels once, so several steps run per written state.
     """
-    nodes = flow_nodes(trips)
-    pairs = flow_edges(trips).select("src", "dst")
+    flows = _materialize(flow_pairs(trips))
+    nodes = flow_nodes(flows)
+    edges = flow_edges(flows).select("src", "dst")
     links = _sized(_materialize(
-        pairs.union(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        edges.union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
         .union(nodes.select(F.col("code").alias("src"), F.col("code").alias("dst")))
         .distinct()
     ))
@@ -202,16 +209,23 @@ def connected_components(trips: DataFrame, max_iterations: int = 1000, steps_per
     return _relax_until_stable(labels, links, "component", 0, max_iterations, steps_per_write)
 
 
-def hops_from(trips: DataFrame, hub: int, max_iterations: int = 1000, steps_per_write: int = 4) -> DataFrame:
-    """Fewest directed trip legs from `hub` to every reachable code.
+def hops_from(
+    trips: DataFrame, hub: int | None = None, max_iterations: int = 1000, steps_per_write: int = 4
+) -> DataFrame:
+    """Fewest directed trip legs from `hub` (default: the busiest pickup) to every reachable code.
 
     A min-plus relaxation over the edges (unreached codes hold NULL), run
     until no distance changes; equal to breadth-first search, and each step
     reads the distances once so several steps run per written state.
     """
-    nodes = flow_nodes(trips)
+    flows = _materialize(flow_pairs(trips))
+    if hub is None:
+        hub = busiest_pickup(flows)
+        if hub is None:
+            return trips.sparkSession.createDataFrame([], "code bigint, hops int")
+    nodes = flow_nodes(flows)
     links = _sized(_materialize(
-        flow_edges(trips)
+        flow_edges(flows)
         .select("src", "dst")
         .union(nodes.select(F.col("code").alias("src"), F.col("code").alias("dst")))
     ))
@@ -222,12 +236,7 @@ def hops_from(trips: DataFrame, hub: int, max_iterations: int = 1000, steps_per_
     return dist.where(F.col("hops").isNotNull())
 
 
-def busiest_pickup(trips: DataFrame) -> int | None:
-    """The pickup code with the most rows (smallest code on ties); one value."""
-    row = (
-        trips.groupBy("PULocationID")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .orderBy(F.desc("n"), F.asc("PULocationID"))
-        .first()
-    )
-    return None if row is None else row["PULocationID"]
+def busiest_pickup(pairs: DataFrame) -> int | None:
+    """The pickup code with the most trips (smallest code on ties); one value."""
+    row = pairs.groupBy("src").agg(F.sum("trips").alias("n")).orderBy(F.desc("n"), F.asc("src")).first()
+    return None if row is None else row["src"]

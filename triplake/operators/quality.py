@@ -166,7 +166,8 @@ def column_profile(df: DataFrame) -> DataFrame:
     One scan: each row becomes one (column, value) pair per column, pairs are
     de-duplicated with a map-side combine before the only shuffle, and a
     second aggregate counts them per column. The pairs stream from the
-    generator into the hash aggregate without being stored.
+    generator into the hash aggregate without being stored. An empty table
+    gives a row of zeros per column.
     """
     names = df.columns
     pairs = df.select(
@@ -181,5 +182,9 @@ def column_profile(df: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
         F.count("v").alias("distinct_count"),
     )
-    label = F.element_at(F.array(*[F.lit(c) for c in names]), F.col("k") + 1)
-    return per_column.select(label.alias("column_name"), "null_count", "distinct_count")
+    columns = df.sparkSession.range(1).select(F.posexplode(F.array(*[F.lit(c) for c in names])).alias("k", "column_name"))
+    return columns.join(per_column, "k", "left").select(
+        "column_name",
+        F.coalesce("null_count", F.lit(0)).alias("null_count"),
+        F.coalesce("distinct_count", F.lit(0)).alias("distinct_count"),
+    )

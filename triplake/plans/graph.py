@@ -22,8 +22,4 @@ def zone_flow_components(spark: SparkSession, root: str) -> DataFrame:
 
 
 def zone_hops_from_hub(spark: SparkSession, root: str) -> DataFrame:
-    trips = _refined(spark, root)
-    hub = G.busiest_pickup(trips)
-    if hub is None:
-        return spark.createDataFrame([], "code bigint, hops int")
-    return G.hops_from(trips, hub)
+    return G.hops_from(_refined(spark, root))

@@ -11,12 +11,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from triplake import tables
 from triplake.operators import refine as R
 from triplake.plans.refined import REFINED_TRIPS_SQL, REJECTED_TRIPS_SQL
+from triplake.schemas import REFINED_TRIP_COLUMNS
 from triplake.session import materialize, new_work_dir, use_utc
-from triplake.sinks import append_checked, ensure_database, publish_table, write_path
+from triplake.sinks import append_checked, ensure_database, publish_managed_table, write_path
 from triplake.sources import audit_trip_files, list_files, read_csv, read_parquet, read_table, read_trips
 
 
@@ -68,6 +70,10 @@ class Layout:
     def silver_quarantine(self) -> str:
         return f"{self.silver}/trip_quarantine"
 
+    @property
+    def silver_held_files(self) -> str:
+        return f"{self.silver}/trip_held_files"
+
     # gold
     @property
     def gold_zone_path(self) -> str:
@@ -106,8 +112,30 @@ def refined_bronze_trips(spark: SparkSession, layout: Layout) -> DataFrame:
 
 def run_trips(spark: SparkSession, layout: Layout) -> None:
     """Bronze trip Parquet -> refine -> silver Parquet (no shuffle)."""
+    _write_silver_trips(refined_bronze_trips(spark, layout), layout)
+
+
+def held_back_files(spark: SparkSession, layout: Layout) -> tuple[DataFrame, list[str]]:
+    """The audit of all bronze trip files, and the files that the declared schema can't read.
+
+    Only those files' paths come to the driver.
+    """
+    report = materialize(audit_trip_files(list_files(spark, layout.bronze_trips)), "bronze-audit")
+    bad = report.where(~F.col("ok")).select("path")
+    stored = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(layout.bronze_trips)
+    named = stored.select("path", F.col("_metadata.file_path").alias("file"))
+    return report, [r.file for r in named.join(bad, "path").select("file").collect()]
+
+
+def readable_bronze_trips(spark: SparkSession, layout: Layout, held: list[str]) -> DataFrame:
+    """Raw trips of all files but `held`; Spark drops those files before it opens any."""
+    trips = read_trips(spark, layout.bronze_trips, recursive=True)
+    return trips.where(~F.col("_metadata.file_path").isin(held)) if held else trips
+
+
+def _write_silver_trips(trips: DataFrame, layout: Layout) -> None:
     write_path(
-        refined_bronze_trips(spark, layout),
+        trips,
         layout.silver_trips,
         layout.silver_mode,
         partition_by=layout.silver_trip_partitions,
@@ -122,16 +150,57 @@ def run_trips_audited(spark: SparkSession, layout: Layout) -> DataFrame:
     of the refine instead of failing it.
     """
     use_utc(spark)
-    # Written once to the shared checkpoint folder: the list of accepted files
-    # and the returned report come from the same footers, read one time.
-    report = materialize(audit_trip_files(list_files(spark, layout.bronze_trips)), "bronze-audit")
-    good = [r.path for r in report.where("ok").select("path").collect()]
-    if good:
-        trips = R.refine_trips(read_trips(spark, good, recursive=False))
-        write_path(trips, layout.silver_trips, layout.silver_mode)
+    report, held = held_back_files(spark, layout)
+    _write_silver_trips(R.refine_trips(readable_bronze_trips(spark, layout, held)), layout)
     return report
 
 
+def run_all_audited(spark: SparkSession, layout: Layout) -> DataFrame:
+    """Run the lake around bad input and account for every bronze trip by pickup month.
+
+    Trip files that the declared schema can't read are held back and listed,
+    with the columns at fault, in silver's trip_held_files; rows that break a
+    validity rule go to quarantine; the rest is refined and published. In the
+    result, bronze_rows = held_rows + quarantined_rows + gold_rows for every
+    month, given that silver held no trips before or is overwritten.
+    """
+    use_utc(spark)
+    run_trip_types(spark, layout)
+    run_zones(spark, layout)
+    report, held = held_back_files(spark, layout)
+    write_path(report.where(~F.col("ok")), layout.silver_held_files, layout.silver_mode)
+    readable = readable_bronze_trips(spark, layout, held)
+    _write_silver_trips(R.refine_trips(readable), layout)
+    quarantine_trips(readable, layout.silver_quarantine, layout.silver_mode)
+    run_publish(spark, layout)
+
+    def monthly(df: DataFrame, count: str, revenue=None) -> DataFrame:
+        month = F.trunc(F.to_date(R.PICKUP), "month").alias("pickup_month")
+        rows = df.select(month, (F.lit(0.0) if revenue is None else F.col(revenue)).alias("revenue"))
+        return rows.groupBy("pickup_month").agg(
+            *[(F.count(F.lit(1)) if c == count else F.lit(0).cast("bigint")).alias(c) for c in counts],
+            F.sum("revenue").alias("gold_revenue"),
+        )
+
+    counts = ["bronze_rows", "held_rows", "quarantined_rows", "gold_rows"]
+    parts = monthly(readable, "bronze_rows")
+    parts = parts.union(monthly(read_parquet(spark, layout.silver_quarantine), "quarantined_rows"))
+    parts = parts.union(monthly(gold_trips(spark, layout), "gold_rows", "total_amount"))
+    if held:
+        held_trips = _pickups_of_held_files(spark, layout, report, held)
+        parts = parts.union(monthly(held_trips, "held_rows")).union(monthly(held_trips, "bronze_rows"))
+    return parts.groupBy("pickup_month").agg(
+        *[F.sum(c).alias(c) for c in counts], F.coalesce(F.sum("gold_revenue"), F.lit(0.0)).alias("gold_revenue")
+    )
+
+
+def _pickups_of_held_files(spark: SparkSession, layout: Layout, report: DataFrame, held: list[str]) -> DataFrame:
+    """Pickup times in the held-back files; NULL for all if some file's pickup column is itself unreadable."""
+    trips = read_trips(spark, layout.bronze_trips, recursive=True).where(F.col("_metadata.file_path").isin(held))
+    unreadable = report.where(F.array_contains("incompatible", R.PICKUP)).limit(1).count()
+    return trips.select(F.lit(None).cast("timestamp").alias(R.PICKUP) if unreadable else R.PICKUP)
+
+
 def run_quarantine(spark: SparkSession, layout: Layout) -> None:
     """Raw trips the validity filter removes, with reasons, beside silver trip."""
     use_utc(spark)
@@ -147,17 +216,47 @@ def quarantine_trips(raw: DataFrame, silver_quarantine: str, mode: str = "append
 def run_publish(spark: SparkSession, layout: Layout) -> None:
     """Silver -> gold: database, zone path append, three table replacements.
 
-    Each table replacement is individually safe (see `publish_table`); there
+    Each table replacement is individually safe (see `publish_managed_table`); there
     is no transaction across the four writes, so a failure part-way leaves
     the earlier ones done and the later ones at their previous version.
     """
     ensure_database(spark, layout.database, layout.database_location)
     zones = read_parquet(spark, layout.silver_zones)
     append_checked(zones, layout.gold_zone_path, layout.table_format)
-    publish_table(zones, layout.table(GOLD_ZONE_TABLE), layout.table_format)
+    publish_managed_table(zones, layout.table(GOLD_ZONE_TABLE), layout.table_format)
     trip_types = read_parquet(spark, layout.silver_trip_types)
-    publish_table(trip_types, layout.table(GOLD_TRIP_TYPE_TABLE), layout.table_format)
-    publish_table(read_parquet(spark, layout.silver_trips), layout.table(GOLD_TRIP_TABLE), layout.table_format)
+    publish_managed_table(trip_types, layout.table(GOLD_TRIP_TYPE_TABLE), layout.table_format)
+    publish_trips(spark, layout)
+
+
+def publish_trips(spark: SparkSession, layout: Layout) -> None:
+    """Silver trip to its gold table, columns in their declared order however silver is laid out."""
+    trips = read_parquet(spark, layout.silver_trips).select(*REFINED_TRIP_COLUMNS)
+    publish_managed_table(trips, layout.table(GOLD_TRIP_TABLE), layout.table_format)
+
+
+MONTH_PARTITIONS = ("trip_year", "trip_month")
+
+
+def backfill_trip_month(spark: SparkSession, layout: Layout, corrected: DataFrame, year: int, month: int) -> None:
+    """Put a corrected raw feed in place of one pickup month in silver, and republish gold.
+
+    Silver trip must be laid out by year and month, so that only that month's
+    folder is replaced. Spark writes the new files beside the old ones and
+    swaps the folder when all are complete. Rows of the feed picked up in
+    other months are an error, as is a feed without a valid trip.
+    """
+    if layout.silver_trip_partitions != MONTH_PARTITIONS:
+        raise ValueError(f"silver trip must be partitioned by {MONTH_PARTITIONS}")
+    use_utc(spark)
+    refined = materialize(R.refine_trips(corrected).select(*REFINED_TRIP_COLUMNS), "corrected-month")
+    inside = (F.col("trip_year") == year) & (F.col("trip_month") == month)
+    seen = refined.agg(F.count(F.lit(1)).alias("rows"), F.count_if(inside).alias("inside")).first()
+    if seen["rows"] == 0 or seen["rows"] != seen["inside"]:
+        raise ValueError(f"{seen['inside']} of {seen['rows']} valid trips lie in {year}-{month:02d}")
+    writer = refined.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*MONTH_PARTITIONS).parquet(layout.silver_trips)
+    publish_trips(spark, layout)
 
 
 def run_all(spark: SparkSession, layout: Layout) -> DataFrame:

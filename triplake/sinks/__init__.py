@@ -3,7 +3,9 @@
 from triplake.sinks.writers import (
     SchemaMismatchError,
     append_checked,
+    drop_old_versions,
     ensure_database,
+    publish_managed_table,
     publish_table,
     write_path,
 )
@@ -11,7 +13,9 @@ from triplake.sinks.writers import (
 __all__ = [
     "SchemaMismatchError",
     "append_checked",
+    "drop_old_versions",
     "ensure_database",
+    "publish_managed_table",
     "publish_table",
     "write_path",
 ]

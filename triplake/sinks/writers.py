@@ -99,6 +99,10 @@ def _table_detail(spark: SparkSession, name: str, detail: str) -> str | None:
     return next((r.data_type for r in reversed(rows) if r.col_name == detail), None)
 
 
+def _location(spark: SparkSession, name: str) -> str | None:
+    return _table_detail(spark, name, "Location")
+
+
 # Table formats whose own commit protocol makes an overwrite atomic.
 TRANSACTIONAL_FORMATS = {"delta", "iceberg", "hudi"}
 
@@ -134,3 +138,81 @@ def publish_table(df: DataFrame, name: str, fmt: str = "parquet") -> str:
         spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
         spark.sql(f"CREATE TABLE {_quote(name)} USING {fmt} LOCATION '{version}'")
     return version
+
+
+# Tables named <table>__version_<stamp> hold rows that wait for their table or were replaced in it.
+VERSION_MARK = "__version_"
+
+
+def publish_managed_table(df: DataFrame, name: str, fmt: str = "parquet") -> None:
+    """Replace the rows of `name` (database.table), whose files the catalog owns.
+
+    Dropping such a table deletes its data. The rows are first written to a
+    managed version table; then the two tables swap folders, which moves no
+    data. A failed write leaves the table as it was. The version table then
+    holds the replaced rows, for readers still at work, until
+    `drop_old_versions` removes it.
+
+    A table of other columns, another format or external files is renamed to a
+    version table first and gets its name back if the new one can't be made.
+    """
+    spark = df.sparkSession
+    if fmt.lower() in TRANSACTIONAL_FORMATS:
+        publish_table(df, name, fmt)
+        return
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dt%H%M%S")
+    version = f"{name}{VERSION_MARK}{stamp}_{uuid.uuid4().hex[:8]}"
+    spark.catalog.createTable(version, source=fmt, schema=df.schema)
+    try:
+        df.write.insertInto(version)
+    except Exception:
+        spark.sql(f"DROP TABLE {_quote(version)}")
+        raise
+    replaced = None
+    if spark.catalog.tableExists(name) and not _can_swap(spark, name, version):
+        replaced = f"{version}_replaced"
+        spark.sql(f"ALTER TABLE {_quote(name)} RENAME TO {_quote(replaced)}")
+    try:
+        created = not spark.catalog.tableExists(name)
+        if created:
+            spark.catalog.createTable(name, source=fmt, schema=df.schema)
+        _swap_folders(spark, name, version)
+        if created:  # what the version table got in exchange is an empty folder
+            spark.sql(f"DROP TABLE {_quote(version)}")
+    except Exception:
+        if replaced:
+            spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+            spark.sql(f"ALTER TABLE {_quote(replaced)} RENAME TO {_quote(name)}")
+        raise
+
+
+def _can_swap(spark: SparkSession, name: str, version: str) -> bool:
+    def shape(table: str):
+        return (
+            spark.catalog.getTable(table).tableType,
+            (_table_detail(spark, table, "Provider") or "").lower(),
+            _describe(spark.table(table).schema),
+        )
+
+    return shape(name) == shape(version)
+
+
+def _swap_folders(spark: SparkSession, name: str, version: str) -> None:
+    old, new = _location(spark, name), _location(spark, version)
+    for table, folder in ((name, new), (version, old)):
+        spark.sql(f"ALTER TABLE {_quote(table)} SET LOCATION '{folder}'")
+        spark.sql(f"REFRESH TABLE {_quote(table)}")
+
+
+def drop_old_versions(spark: SparkSession, database: str) -> None:
+    """Drop the version tables of a database, and with them the rows that they hold.
+
+    Run it while nothing is being published. A publish cut off in the middle
+    of its swap leaves a version table that shares the live table's folder;
+    such a version stays, so that no live row is ever deleted.
+    """
+    names = [t.name for t in spark.catalog.listTables(database) if not t.isTemporary]
+    live = {_location(spark, f"{database}.{n}") for n in names if VERSION_MARK not in n}
+    for name in names:
+        if VERSION_MARK in name and _location(spark, f"{database}.{name}") not in live:
+            spark.sql(f"DROP TABLE {_quote(f'{database}.{name}')}")

@@ -156,10 +156,16 @@ def _stored_columns(pf: pq.ParquetFile) -> list[tuple[str, str]]:
     return out
 
 
+def arrow_uri(uri: str) -> str:
+    """A path as Spark lists it, with the scheme under which PyArrow knows the same store."""
+    scheme, colon, rest = uri.partition(":")
+    return {"s3a": "s3", "s3n": "s3"}.get(scheme, scheme) + colon + rest
+
+
 def _open_parquet(uri: str) -> pq.ParquetFile:
     if uri.startswith("file:"):
         return pq.ParquetFile(uri[len("file:") :])
-    fs, inner = pafs.FileSystem.from_uri(uri)
+    fs, inner = pafs.FileSystem.from_uri(arrow_uri(uri))
     return pq.ParquetFile(fs.open_input_file(inner))
 
 

@@ -10,17 +10,12 @@ publish a complete snapshot per micro-batch.
 
 from __future__ import annotations
 
-import sys
-
 from collections.abc import Callable
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from triplake.operators import refine as R
 from triplake.session import use_utc
@@ -180,53 +175,6 @@ def landed_data_files(listing: DataFrame) -> DataFrame:
     )
 
 
-DAILY_COUNTS_SCHEMA = (
-    "pickup_date date, window_start timestamp, window_end timestamp, trips bigint, revenue double"
-)
-DAILY_STATE_SCHEMA = "trips bigint, revenue double"
-
-
-def _close_days(key, batches, state):
-    """Per pickup day: add this micro-batch's rows; emit the day once its timer fires.
-
-    The timer is the end of the day in event time; Spark fires it once the
-    watermark passes that instant. Rows whose pickup lies behind the
-    watermark are dropped here, so a closed day never reopens. Only the
-    day's row count and revenue are kept, and each Arrow batch of rows is
-    folded in as it streams past.
-    """
-    day = key[0]
-    start = pd.Timestamp(day)
-    end = start + pd.Timedelta(days=1)
-    if state.hasTimedOut:
-        trips, revenue = state.get
-        state.remove()
-        yield pd.DataFrame(
-            {
-                "pickup_date": [day],
-                "window_start": [start],
-                "window_end": [end],
-                "trips": [trips],
-                "revenue": [revenue],
-            }
-        )
-        return
-    watermark = pd.Timestamp(state.getCurrentWatermarkMs(), unit="ms")
-    end_ms = int(end.value // 1_000_000)
-    trips, revenue = state.get if state.exists else (0, 0.0)
-    fresh = 0
-    for rows in batches:
-        on_time = rows[rows[PICKUP] >= watermark]
-        fresh += len(on_time)
-        trips += len(on_time)
-        revenue += float(on_time["total_amount"].sum())
-    if end_ms <= state.getCurrentWatermarkMs():
-        return
-    if fresh or state.exists:
-        state.update((trips, revenue))
-        state.setTimeoutTimestamp(end_ms)
-
-
 def daily_counts_watermarked(
     refined: DataFrame,
     lateness: str = "2 days",
@@ -234,21 +182,23 @@ def daily_counts_watermarked(
 ) -> DataFrame:
     """Daily trip counts and revenue, each day emitted once the watermark closes it.
 
-    A row whose pickup lies behind the watermark (the largest pickup of
-    earlier micro-batches minus `lateness`) when it arrives is dropped, and
-    a day is emitted exactly once, when the watermark passes its end. The
-    state is one (count, revenue) pair per open day. Pickups from `before` on
-    are left out: a single bad meter clock far in the future would otherwise
+    The watermark is the largest pickup so far minus `lateness`. Rows of a day
+    that has been emitted are dropped; a late row whose day has not been
+    emitted yet still counts. The state is one (count, revenue) pair per open
+    day, and rows are combined before they are shuffled. Pickups from `before`
+    on are left out: a single bad meter clock far in the future would otherwise
     close every open day at once.
     """
     rows = refined.where(F.col(PICKUP).isNotNull())
     if before is not None:
         rows = rows.where(F.col(PICKUP) < F.to_timestamp(F.lit(before)))
-    keyed = rows.select(F.to_date(PICKUP).alias("pickup_date"), PICKUP, "total_amount").withWatermark(
-        PICKUP, lateness
-    )
-    return keyed.groupBy("pickup_date").applyInPandasWithState(
-        _close_days, DAILY_COUNTS_SCHEMA, DAILY_STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+    days = rows.withWatermark(PICKUP, lateness).groupBy(F.window(PICKUP, "1 day").alias("day"))
+    return days.agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue")).select(
+        F.to_date("day.start").alias("pickup_date"),
+        F.col("day.start").alias("window_start"),
+        F.col("day.end").alias("window_end"),
+        "trips",
+        "revenue",
     )
 
 
@@ -299,8 +249,3 @@ def start_late_rows(
     fn = late_rows_writer(spark, sink, f"{checkpoint}/watermarks", lateness_seconds, before)
     writer = raw.writeStream.option("checkpointLocation", f"{checkpoint}/query").foreachBatch(fn)
     return _trigger(writer, available_now).start()
-
-
-# Tasks run this module's pandas functions; pickling them by value lets
-# Python workers run them even where the package is not on their path.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
