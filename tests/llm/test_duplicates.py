@@ -97,6 +97,24 @@ def test_vector_duplicates_match_brute_force(spark):
     assert got["kept"].tolist() == [label[i] == i for i in range(len(rows))]
 
 
+def test_pairs_inside_a_dense_cluster_are_found(spark):
+    import_on_workers(spark)
+    rng = np.random.default_rng(4)
+    centre, *own = np.linalg.qr(rng.normal(size=(256, 256)))[0]
+    # Any two lie at a cosine of about 0.9, each with its partner at 0.96.
+    around = rng.normal(size=(1500, 255)) / np.sqrt(255)
+    partner = 0.6 * around + 0.8 * rng.normal(size=around.shape) / np.sqrt(255)
+    rows = np.sqrt(0.9) * centre + np.sqrt(0.1) * np.concatenate([around, partner]) @ np.array(own)
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    links = np.argwhere(np.triu(unit @ unit.T >= 0.95, 1))
+    assert len(links) > 1000
+    table = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "id long, v array<double>")
+    got = vector_duplicates.vector_duplicates(table, "id", "v").toPandas().set_index("key").sort_index()
+    label = smallest_reachable(range(len(rows)), links.tolist())
+    assert (got["n_links"] == np.bincount(links.ravel(), minlength=len(rows))).mean() >= 0.998
+    assert (got["component"] == [label[i] for i in range(len(rows))]).mean() >= 0.998
+
+
 def test_neighbours_reach_nine_in_ten(spark):
     import_on_workers(spark)
     rows, table = _vectors(spark)

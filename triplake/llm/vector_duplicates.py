@@ -2,10 +2,10 @@
 
 Each pass gives every vector a row of random hash bits, the signs of its
 products with random directions, and sorts the vectors by them. Similar
-vectors share long beginnings and so stand close together; each vector is
-compared with a bounded window of those before it. A pair is linked if its
-cosine passes the threshold. A pass misses pairs that differ in an early bit;
-other passes, with other directions, find them.
+vectors tend to share their bits; all vectors that share them are compared
+with each other, however many they are. A pair is linked if its cosine passes
+the threshold. A pass misses pairs that differ in a bit; other passes, with
+other directions, find them.
 """
 
 from __future__ import annotations
@@ -22,18 +22,21 @@ from triplake.llm.components import connected_components
 from triplake.llm.vectors import stacked, usable
 from triplake.session import materialize
 
-WINDOW = 64
+RUN = 64  # vectors that share their bits in a pass, if spread evenly
 MISSED = 1e-3  # chance that all passes miss a pair right at the threshold
-BLOCK = 1024  # vectors compared at once when links are counted
+BLOCK = 1024  # vectors compared at once; longer runs and components are split
 
 
-def passes_needed(rows: int, threshold: float, window: int = WINDOW, missed: float = MISSED) -> int:
-    """Passes until a pair at the threshold has stood within a window.
+def bits_needed(rows: int, run: int = RUN) -> int:
+    """Hash bits that leave about `run` evenly spread vectors together."""
+    return max(0, math.floor(math.log2(max(1, rows) / run)))
 
-    It does once its first log2(rows / window) bits agree; one bit agrees with
-    probability 1 - angle / pi.
+
+def passes_needed(bits: int, threshold: float, missed: float = MISSED) -> int:
+    """Passes until a pair at the threshold has shared all its bits.
+
+    One bit agrees with probability 1 - angle / pi, whatever other vectors lie near.
     """
-    bits = max(0.0, math.log2(max(1, rows) / window))
     together = (1 - math.acos(threshold) / math.pi) ** bits
     return 1 if together >= 1 - missed else math.ceil(math.log(missed) / math.log(1 - together))
 
@@ -44,46 +47,77 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def _hashed(passes: int, seed: int):
-    def bits(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _hashes(frame: pd.DataFrame, passes: int, bits: int, seed: int):
+    """(pass, length, hash of each row, rows) for every pass and vector length of the frame."""
+    for length, part in frame.groupby(frame["v"].map(len)):
+        unit = _unit(stacked(part["v"]))
+        for number in range(passes):
+            directions = np.random.default_rng([seed, number, length]).normal(size=(length, bits))
+            yield number, length, (unit @ directions > 0) @ (1 << np.arange(bits, dtype=np.int64)), part
+
+
+def _hashed(passes: int, bits: int, seed: int):
+    def hashed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for length, part in frame.groupby(frame["v"].map(len)):
-                unit = _unit(stacked(part["v"]))
-                for number in range(passes):
-                    directions = np.random.default_rng([seed, number, length]).normal(size=(length, 63))
-                    signs = (unit @ directions > 0).astype(np.int64)
-                    sort = signs @ (1 << np.arange(62, -1, -1, dtype=np.int64))
-                    yield pd.DataFrame({"pass": number, "length": length, "sort": sort, "rep": part["rep"], "v": part["v"]})
+            for number, length, sort, part in _hashes(frame, passes, bits, seed):
+                yield pd.DataFrame({"pass": number, "length": length, "sort": sort, "rep": part["rep"], "v": part["v"]})
 
-    return bits
+    return hashed
 
 
-def _windows(threshold: float, window: int):
-    def link(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _run_sizes(passes: int, bits: int, seed: int):
+    def sizes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for number, length, sort, _ in _hashes(frame, passes, bits, seed):
+                values, counts = np.unique(sort, return_counts=True)
+                yield pd.DataFrame({"pass": number, "length": length, "sort": values, "size": counts})
+
+    return sizes
+
+
+def _links(names: np.ndarray, unit: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join the same vectors as all pairs at the threshold do."""
+    linked = unit @ unit.T >= threshold
+    np.fill_diagonal(linked, True)
+    if np.count_nonzero(linked) <= 3 * len(names):
+        one, other = np.nonzero(linked)
+        return names[one[one > other]], names[other[one > other]]
+    # One link to the first of each group found here says as much as all pairs.
+    first = np.arange(len(names), dtype=np.int32)
+    while True:
+        lower = np.where(linked, first[None], np.int32(len(names))).min(axis=1)
+        if (lower == first).all():
+            break
+        first = lower
+    joined = np.flatnonzero(first != np.arange(len(names)))
+    return names[joined], names[first[joined]]
+
+
+def _compare_runs(threshold: float):
+    of_run = ["pass", "length", "sort", "low", "high"]
+
+    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def found(frame: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
+            names, pairs = frame["rep"].to_numpy(), [(np.empty(0, np.int64),) * 2]
+            for a, b in zip(starts[:-1], starts[1:], strict=True):
+                if b - a > 1:
+                    pairs.append(_links(names[a:b], _unit(stacked(frame["v"].iloc[a:b])), threshold))
+            a, b = map(np.concatenate, zip(*pairs, strict=True))
+            return pd.DataFrame({"a": a, "b": b})
+
         kept = None
         for frame in frames:
             frame = frame if kept is None else pd.concat([kept, frame], ignore_index=True)
-            for _, part in frame.groupby("length", sort=False):
-                reps, unit = part["rep"].to_numpy(), _unit(stacked(part["v"]))
-                for a in range(0, len(part), 4 * window):
-                    near = slice(max(0, a - window), a + 4 * window)
-                    block, names = unit[near], reps[near]
-                    linked = block @ block.T >= threshold
-                    if linked.sum() == len(block):
-                        continue
-                    # One link to the first of each group found here says as much as all pairs.
-                    first = np.arange(len(block))
-                    while True:
-                        lower = np.where(linked, first[None], len(block)).min(axis=1)
-                        lower = np.minimum(lower, first)
-                        if (lower == first).all():
-                            break
-                        first = lower
-                    joined = np.flatnonzero(first != np.arange(len(block)))
-                    yield pd.DataFrame({"a": names[joined], "b": names[first[joined]]})
-            kept = frame.tail(window)
-
-    return link
+            if frame.empty:
+                continue
+            runs = frame[of_run].to_numpy()
+            starts = np.flatnonzero(np.r_[True, (runs[1:] != runs[:-1]).any(axis=1)])
+            yield found(frame, starts)
+            kept = frame.iloc[starts[-1] :]  # may go on in the next frame
+        if kept is not None:
+            yield found(kept, np.array([0, len(kept)]))
+
+    return compare
 
 
 def _count_links(threshold: float):
@@ -113,13 +147,26 @@ def vector_duplicates(rows: DataFrame, key: str, vector: str, threshold: float =
     """
     keyed = materialize(rows.select(F.col(key).cast("long").alias("key"), F.when(usable(F.col(vector)), F.col(vector)).alias("v")), "vectors")
     distinct = materialize(keyed.dropna().groupBy("v").agg(F.min("key").alias("rep"), F.count(F.lit(1)).alias("copies")), "vectors")
-    passes = passes_needed(distinct.count(), threshold)
+    bits = bits_needed(distinct.count())
+    passes = passes_needed(bits, threshold)
     of_vector = distinct.schema["v"].dataType.simpleString()
-    sorted_rows = (
-        distinct.select("rep", "v").mapInPandas(_hashed(passes, seed), f"pass int, length int, sort long, rep long, v {of_vector}")
-        .repartitionByRange("pass", "length", "sort", "rep").sortWithinPartitions("pass", "length", "sort", "rep")
+    run = ["pass", "length", "sort"]
+    long_runs = materialize(
+        distinct.select("v").mapInPandas(_run_sizes(passes, bits, seed), "pass int, length int, sort long, size long")
+        .groupBy(run).agg(F.sum("size").alias("size")).where(F.col("size") > BLOCK), "vectors"
+    )
+    parts = F.coalesce(F.ceil(F.col("size") / BLOCK), F.lit(1)).cast("int")
+    runs = (
+        distinct.select("rep", "v").mapInPandas(_hashed(passes, bits, seed), f"pass int, length int, sort long, rep long, v {of_vector}")
+        .join(long_runs, run, "left").withColumn("parts", parts)
+        .withColumn("part", F.pmod(F.xxhash64("rep"), F.col("parts")).cast("int"))
+        # Every two parts of a long run meet; a short run is one part.
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .where((F.col("parts") == 1) | (F.col("other") != F.col("part")))
+        .select(*run, F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "rep", "v")
+        .repartition(*run, "low", "high").sortWithinPartitions(*run, "low", "high")
     )
-    links = sorted_rows.mapInPandas(_windows(threshold, WINDOW), "a long, b long").distinct()
+    links = runs.mapInPandas(_compare_runs(threshold), "a long, b long").distinct()
     found = connected_components(links, "a", "b")
 
     members = materialize(distinct.join(found, distinct["rep"] == found["node"]).select("rep", "copies", "v", "component"), "vectors")
