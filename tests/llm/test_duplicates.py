@@ -129,3 +129,15 @@ def test_neighbours_reach_nine_in_ten(spark):
         found += len({i for _, i in exact} & set(own["key"])) / 5
     assert found / len([i for i in good if i % 10 == 0]) >= 0.9
     assert nearest.nearest_neighbours(table.limit(0), "id", "v", F.lit(True)).count() == 0
+
+
+def test_neighbours_among_many_copies_have_the_smallest_keys(spark):
+    import_on_workers(spark)
+    rng = np.random.default_rng(5)
+    rows = rng.normal(size=(1500, 16))
+    rows[rng.permutation(1500)[:600]] = rows[0]
+    copies = np.flatnonzero((rows == rows[0]).all(axis=1)).tolist()
+    table = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "id long, v array<double>")
+    asked = [copies[3], copies[-1]]
+    got = nearest.nearest_neighbours(table, "id", "v", F.col("id").isin(asked), k=5).orderBy("query", "rank").collect()
+    assert [(r.query, r.key, r.score) for r in got] == [(q, i, 0.0) for q in asked for i in [c for c in copies if c != q][:5]]

@@ -60,16 +60,20 @@ def _search(k: int, pivots: int, share: float):
         asked, held = frame[frame["asked"]], frame[~frame["asked"]]
         rows = []
         if len(asked) and len(held):
-            vectors, keys = stacked(held["v"]), held["key"].to_numpy()
+            vectors, keys = stacked(held["v"]), held["keys"].to_numpy()
             index = InvertedFile(np.stack(held["order"].to_numpy()), pivots)
             best = min(len(held), max(LEAST, k + 1, int(np.ceil(share * len(held)))))
-            for key, row, order, v in zip(asked["key"], asked["row"], asked["order"], stacked(asked["v"]), strict=True):
-                score = index.footrule(order)
-                near = np.argpartition(score, best - 1)[:best]
-                near = near[held["row"].to_numpy()[near] != row]
+            for query, row, order, v in zip(asked["keys"], asked["row"], asked["order"], stacked(asked["v"]), strict=True):
+                near = np.argpartition(index.footrule(order), best - 1)[:best]
                 distance = np.sqrt(((vectors[near] - v) ** 2).sum(axis=1))
-                first = np.lexsort((keys[near], distance))[:k]
-                rows += zip([row] * len(first), [key] * len(first), keys[near[first]], distance[first], strict=True)
+                # Each vector has a key at least, and one of them may be the query's own.
+                close = distance <= np.partition(distance, min(k, best - 1))[min(k, best - 1)]
+                near, distance = near[close], distance[close]
+                named, distance = np.concatenate(keys[near]), np.repeat(distance, [len(x) for x in keys[near]])
+                first = np.lexsort((named, distance))
+                own = np.flatnonzero((named[first] == query[0]) & (distance[first] == 0))[:1]
+                first = np.delete(first, own)[:k]
+                rows += zip([row] * len(first), [query[0]] * len(first), named[first], distance[first], strict=True)
         return pd.DataFrame(rows, columns=["row", "query", "key", "score"])
 
     return search
@@ -82,7 +86,9 @@ def nearest_neighbours(
     """(query, rank, key, score): for each query its `k` nearest other rows found.
 
     score is the Euclidean distance in double precision; equal distances are
-    ranked by the smaller key. Every row is indexed; only the pivots are a sample, `pivots` rows drawn by hash.
+    ranked by the smaller key. Every distinct vector is indexed once, with the
+    `k` + 1 smallest keys that have it, so copies don't crowd out others; only the
+    pivots are a sample, `pivots` rows drawn by hash.
     Vectors that are null, all zero, hold null or non-finite components or
     have another length than most take no part. With fewer other rows than
     `k`, all are returned; an empty table gives no rows.
@@ -103,14 +109,19 @@ def nearest_neighbours(
     def order(vectors: pd.Series) -> pd.Series:
         return pd.Series(list(pivot_order(stacked(vectors), chosen)) if len(vectors) else [], dtype=object)
 
-    index = materialize(good.withColumn("order", order("v")), "pivot-index").withColumn("row", F.monotonically_increasing_id())
+    # No query needs more copies of a vector than these: k others and itself.
+    copy = F.row_number().over(Window.partitionBy("v").orderBy("key"))
+    distinct = good.select("key", "v").withColumn("copy", copy).where(F.col("copy") <= k + 1).groupBy("v").agg(F.collect_list("key").alias("keys"))
+    columns = ["keys", "row", "v", "order"]
+    index = materialize(distinct.withColumn("order", order("v")), "pivot-index").withColumn("row", F.monotonically_increasing_id())
+    queries = good.where("is_query").select(F.array("key").alias("keys"), "v").withColumn("order", order("v"))
+    queries = materialize(queries, "pivot-queries").withColumn("row", F.monotonically_increasing_id())
     blocks = max(1, min(MOST_BLOCKS, -(-index.count() // BLOCK)))
-    groups = max(1, -(-index.where("is_query").count() // query_block))
-    columns = ["key", "row", "v", "order"]
+    groups = max(1, -(-queries.count() // query_block))
     held = index.select(
         F.pmod("row", F.lit(blocks)).alias("block"), F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"), F.lit(False).alias("asked"), *columns
     )
-    asked = index.where("is_query").select(
+    asked = queries.select(
         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"), F.pmod(F.xxhash64("row"), F.lit(groups)).cast("int").alias("group"),
         F.lit(True).alias("asked"), *columns,
     )
