@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 import time
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from tests.trips_fixture import golden_trips
+from tests.trips_fixture import golden_trips, raw_row
 from triplake.operators import refine as R
 from triplake.schemas import RAW_TRIP_SCHEMA
 from triplake.streaming import jobs as S
@@ -115,6 +116,24 @@ def test_watermarked_days_close_once_and_drop_late_rows(spark, tmp_root):
     assert rows == {"2024-03-10": 2, "2024-03-15": 1}
 
 
+def test_days_of_a_feed_that_runs_on_count_in_any_year(spark, tmp_root):
+    # Made-up trips in files landing the day after; the first also holds a meter clock ahead of its landing.
+    days = ["2024-12-30", "2024-12-31", "2025-01-04", "2025-01-08"]
+    for n, day in enumerate(days):
+        pickups = [f"{day} 08:00:00", *(["2025-01-20 08:00:00"] if n == 0 else [])]
+        folder = os.path.join(tmp_root, "landing", str(n))
+        rows = [raw_row(n, p, p, 1, 2.0, 10.0, 1.0) for p in pickups]
+        spark.createDataFrame(rows, RAW_TRIP_SCHEMA).coalesce(1).write.parquet(folder)
+        landed = datetime.fromisoformat(f"{day} 00:00:00+00:00").timestamp() + 86400
+        for name in os.listdir(folder):
+            os.utime(os.path.join(folder, name), (landed, landed))
+    raw = S.file_stream(spark, os.path.join(tmp_root, "landing"), RAW_TRIP_SCHEMA, files_per_batch=1)
+    counts = S.daily_counts_watermarked(S.refine_stream(S.without_fast_clocks(raw)))
+    S.append_to_files(counts, os.path.join(tmp_root, "daily"), os.path.join(tmp_root, "ck")).awaitTermination(120)
+    rows = spark.read.parquet(os.path.join(tmp_root, "daily")).collect()
+    assert sorted((str(r.pickup_date), r.trips) for r in rows) == [(d, 1) for d in days[:3]]
+
+
 def test_snapshot_table_keeps_whole_versions(spark, tmp_root):
     from triplake.sinks import ensure_database
 

@@ -175,23 +175,25 @@ def landed_data_files(listing: DataFrame) -> DataFrame:
     )
 
 
-def daily_counts_watermarked(
-    refined: DataFrame,
-    lateness: str = "2 days",
-    before: str | None = None,
-) -> DataFrame:
+def without_fast_clocks(raw: DataFrame) -> DataFrame:
+    """Rows of a `file_stream` less those whose pickup lies after their file landed.
+
+    A meter clock that is ahead gives such pickups; one of them would move the
+    watermark past every open day.
+    """
+    return raw.where(F.col(PICKUP).isNull() | (F.col(PICKUP) <= F.col("_metadata.file_modification_time")))
+
+
+def daily_counts_watermarked(refined: DataFrame, lateness: str = "2 days") -> DataFrame:
     """Daily trip counts and revenue, each day emitted once the watermark closes it.
 
     The watermark is the largest pickup so far minus `lateness`. Rows of a day
     that has been emitted are dropped; a late row whose day has not been
     emitted yet still counts. The state is one (count, revenue) pair per open
-    day, and rows are combined before they are shuffled. Pickups from `before`
-    on are left out: a single bad meter clock far in the future would otherwise
-    close every open day at once.
+    day, and rows are combined before they are shuffled. Take pickups of the
+    future out first (`without_fast_clocks`).
     """
     rows = refined.where(F.col(PICKUP).isNotNull())
-    if before is not None:
-        rows = rows.where(F.col(PICKUP) < F.to_timestamp(F.lit(before)))
     days = rows.withWatermark(PICKUP, lateness).groupBy(F.window(PICKUP, "1 day").alias("day"))
     return days.agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue")).select(
         F.to_date("day.start").alias("pickup_date"),
