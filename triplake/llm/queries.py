@@ -6,10 +6,10 @@ Each job applies one operator of this subpackage to a whole table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplake.llm import mixing, nearest, packing, page_text, quality, shards, simhash, token_files, toxicity, vector_duplicates
+from triplake.llm import mixing, nearest, packing, page_text, quality, secrets, shards, simhash, token_files, toxicity, vector_duplicates, whitening
 from triplake.llm.corpus import id_remainder, read
 from triplake.llm.token_ids import default_tokenizer
 
@@ -108,6 +108,37 @@ def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document holds credentials, and how many are its source's own.
+
+    Documents name no repository, so each counts as one; its source is the owner.
+    """
+    found = secrets.scan_secrets(read(spark, root, "documents"), "doc_id", "text", F.col("doc_id"), F.col("source"))
+    spans = F.col("spans")
+
+    def count(keep) -> Column:
+        return F.size(F.filter(spans, keep)).cast("long")
+
+    def of_kind(kind: str) -> Column:
+        return count(lambda s: s["kind"] == kind)
+
+    return found.select(
+        F.col("key").alias("doc_id"), of_kind(secrets.ASSIGN).alias("n_assign"), of_kind(secrets.ACCESS).alias("n_access"), of_kind(secrets.HEX).alias("n_hex"),
+        F.sha2(secrets.span_list(F.filter(spans, lambda s: s["kind"] != secrets.OPAQUE)), 256).alias("base_sha256"),
+        secrets.span_list(spans).alias("spans"), count(lambda s: s["own"]).alias("n_own"), count(lambda s: ~s["own"]).alias("n_common"),
+    )
+
+
+FIXED_POINT, OFFSET = 1024, 100_000  # whole positive numbers, whose sums are exact in any order
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding on the eight directions in which embeddings vary most."""
+    rows = read(spark, root, "embeddings").where(whitening.finite(F.col("embedding")))
+    fixed = F.transform("embedding", lambda c: F.floor(c.cast("double") * FIXED_POINT) + OFFSET)
+    return whitening.whiten(rows.select("vec_id", fixed.alias("x")), "vec_id", "x", 8).withColumnRenamed("key", "vec_id")
+
+
 # The stages of the corpus pipeline: documents in, documents out.
 
 
