@@ -1,11 +1,15 @@
 """Sharding, mixing sources and page text."""
 
+from itertools import combinations
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from triplake.llm import mixing, shards
 from triplake.llm.corpus import import_on_workers
 from triplake.llm.page_text import extract_text, main_text
+from triplake.llm.page_tree import align
 
 
 def test_shards_follow_weights_and_only_grow_into_the_new_one(spark):
@@ -75,3 +79,43 @@ def test_broken_markup():
     assert main_text("<div>" * 3000 + "deep") == "deep"
     assert main_text("1 < 2 &lt;b&gt; <b>x</b>y<br>z") == "1 < 2 <b> xy z"
     assert main_text("<article>a<!-- b --><p>c</article><p>d") == "a\nc"
+
+
+@pytest.mark.parametrize("html, want", [
+    ('<article><div style="overflow:hidden">a</div><div aria-hidden="false">b</div><div hidden>c</div></article>', "a\nb"),
+    ('<article><div class="article-header"><h1>Title</h1></div><p>a</article>', "Title\na"),
+    ('<div class="site-header">Site</div><p>a', "a"),
+    ("<article>a <svg/> b<svg><title>c</title></svg> d<svg viewBox='0 0'> e</article>", "a b d e"),
+    ("<p>If <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds", "If x=2 holds"),
+    ('<article>a</article><article class="comment">b</article><article class="post comments-open">c</article>', "a\nc"),
+    ("<article>" + "<section>" * 58 + "<div>a</div><nav>menu</nav>b<div><div>c</div>d</div>" + "</section>" * 58 + "<p>e</article>", "a\nb\nc\nd\ne"),
+])
+def test_markup_that_surrounds_text(html, want):
+    assert main_text(html) == want
+
+
+def test_copied_pages_make_no_template(spark):
+    import_on_workers(spark)
+    pages = [(i, "https://copies.example", PAGE.format(n="same")) for i in range(9)] + [(9, "https://copies.example", PAGE.format(n="own"))]
+    got = extract_text(spark.createDataFrame(pages, "id int, url string, html string"), "html", "url", ["id"]).toPandas()
+    assert got["main_text"].str.startswith("Title ").all() and got["main_text"].str.contains("First ").all()
+
+
+def best_match(a, b):
+    """Most pairs of nodes in order, level by level, over all ways of pairing children."""
+    if a[0] != b[0]:
+        return 0
+    n, m = len(a[1]), len(b[1])
+    ways = [zip(x, y, strict=True) for k in range(min(n, m) + 1) for x in combinations(range(n), k) for y in combinations(range(m), k)]
+    return 1 + max(sum(best_match(a[1][i], b[1][j]) for i, j in way) for way in ways)
+
+
+def test_alignment_pairs_as_many_nodes_as_any():
+    rng = np.random.default_rng(8)
+
+    def tree(depth):
+        return (str(rng.choice(["div", "p"])), tuple(tree(depth - 1) for _ in range(int(rng.integers(0, 4)) if depth else 0)))
+
+    for _ in range(60):
+        a, b = tree(2), tree(2)
+        assert len(align(a, b)) == best_match(a, b)

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from triplake.llm import quality, toxicity
-from triplake.llm.corpus import import_on_workers
+from triplake.llm.corpus import import_on_workers, training_texts
 
 WORDS = "river stone walks under bright morning light while children carry bread home past the old mill".split()
 
@@ -28,6 +28,38 @@ def test_quality_network_finds_stuttered_words_it_has_never_seen():
     assert right.mean() > 0.95
 
 
+def plain_score(network, text):
+    """One chunk after the other, as the network is defined."""
+    raw = text.encode()
+    repeats = [any(i - lag >= 3 and raw[i - 3 : i + 1] == raw[i - lag - 3 : i - lag + 1] for lag in quality.LAGS) for i in range(len(raw))]
+    symbols = [b + 256 * r for b, r in zip(raw, repeats, strict=True)]
+    best = np.full(quality.FILTERS, -np.inf)
+    for at in range(0, max(1, len(raw)), quality.STRIDE):
+        chunk = symbols[at : at + quality.CHUNK]
+        best = np.maximum(best, network.bias + sum(network.embedding[s] @ network.filters[k] for k, s in enumerate(chunk)))
+    return 1 / (1 + np.exp(-(np.tanh(best) @ network.weights + network.offset[0])))
+
+
+def test_quality_scores_equal_a_plain_loop_whatever_texts_are_beside():
+    texts = ["One short sentence.", "One short sentence.", "", "la la la la la", "la la la la la", "é\0\0\0\0\0\0\0\0\0", "a" * 100, "tail", "tail"]
+    network = quality.fit(texts, np.arange(9) % 2, epochs=1)
+    network.weights *= 20
+    want = [plain_score(network, t) for t in texts]
+    assert np.allclose(quality.score_texts(network, texts), want, atol=1e-4)
+    assert np.allclose(quality.score_texts(network, texts[::-1]), want[::-1], atol=1e-4)
+
+
+def test_training_texts_are_drawn_by_key(spark):
+    docs = spark.createDataFrame([(i, f"text {i} " * (20_000 if i == 7 else 1)) for i in range(40)] + [(40, None), (None, "x")], "id long, body string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 3), 0) for i in range(45)] + [(0, None, 0), (7, 1, 0), (None, 1, 0)], "id long, good int, draw int")
+    every = training_texts(docs, labels, "id", "body", "good", 1000).toPandas()
+    assert len(every) == 40 and every["label"].sum() == 10 and every["text"].str.len().max() > 100_000
+    some = training_texts(docs, labels, "id", "body", "good", 8).toPandas()
+    assert 4 <= len(some) <= 8 and set(some["text"]) <= set(every["text"])
+    for module in (quality, toxicity):
+        assert module.fit_on_sample(docs.limit(0), labels, "id", "body", "good")
+
+
 def test_toxicity_machine_learns_a_pair_of_terms():
     """An insult (made up) is toxic next to a group's name only; either alone is harmless."""
     rng = np.random.default_rng(2)

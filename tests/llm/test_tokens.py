@@ -1,12 +1,14 @@
 """Token ids, bit-packed files and sequence packing."""
 
 import os
+from functools import cache
 from zlib import crc32
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from triplake.llm import packing, token_files
 from triplake.llm.corpus import import_on_workers
@@ -15,12 +17,23 @@ from triplake.llm.token_ids import default_tokenizer, encoder
 TEXTS = ["", None, "One  two\n\n three's 'quoted' x", " ", "<|endoftext|>", "word " * 3000, "same", "same", "déjà vu\t\r 1st"]
 
 
+@cache
+def plain_tokenizer():
+    return Tokenizer.from_file(default_tokenizer())
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.text(alphabet=" \n\t\x0b\x85ab's.,1é<|", max_size=40))
 def test_ids_equal_those_of_the_whole_text(text):
     tokens = encoder(default_tokenizer())
     ids = np.frombuffer(tokens.encode([text])[0], "<u4").tolist()
-    assert ids == [*tokens.tokenizer.encode(text, add_special_tokens=False).ids, 2]
+    assert ids == [*plain_tokenizer().encode(text, add_special_tokens=False).ids, 2]
+
+
+def test_names_of_added_tokens_get_their_own_ids():
+    texts = ["a <|endoftext|> b", "plain", "<|endoftext|>", "<|endoftext|", "", "x<|endoftext|><|endoftext|>"]
+    got = [np.frombuffer(x, "<u4").tolist() for x in encoder(default_tokenizer()).encode(texts)]
+    assert got == [[*plain_tokenizer().encode(t, add_special_tokens=False).ids, 2] for t in texts]
 
 
 @pytest.mark.parametrize("bits", [1, 7, 8, 13, 16, 17, 32])

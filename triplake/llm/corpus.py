@@ -38,6 +38,21 @@ def id_remainder(key: Column, divisor: int) -> Column:
     return F.crc32(key.cast("string").cast("binary")) % F.lit(divisor)
 
 
+def training_texts(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, rows: int) -> DataFrame:
+    """(label, draw, text) of at most `rows` labelled documents, half of them from each label if there are enough.
+
+    Keys are drawn by their hash before any text is read, so that only drawn
+    texts are moved; no text is too long for it. Rows without text and labels
+    other than 0 and 1 are left out, and a key with both labels counts as 1.
+    """
+    known = labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull()).groupBy(F.col(key).alias("drawn_key")).agg(F.max(label).alias("label"))
+    known = known.withColumn("draw", F.xxhash64("drawn_key"))
+    drawn = [known.where(F.col("label") == value).orderBy("draw", "drawn_key").limit(rows // 2) for value in (0, 1)]
+    drawn = F.broadcast(drawn[0].unionAll(drawn[1]))
+    texts = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("text_key"), F.col(text).alias("text"))
+    return texts.join(drawn, F.col("text_key") == F.col("drawn_key")).select("label", "draw", "text")
+
+
 def slices(texts: list[str], limit: int = SLICE_CHARS):
     """(start, end) ranges over `texts` of about `limit` characters, one text at least."""
     start = size = 0

@@ -24,7 +24,7 @@ from triplake.llm.page_tree import Node, align, parse
 from triplake.session import materialize
 
 CONSTANT = 0.9  # share of a host's pages from which on a text counts as template
-PAGES = 5  # a host needs so many pages to have a template
+PAGES = 5  # a host needs so many different pages to have a template
 REGIONS = ("article", "main")
 
 
@@ -101,6 +101,9 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
     outlines = materialize(
         pages.where("host != ''").mapInPandas(_outlines, "host string, layout long, size int, outline string, slot string, chars long"), "outlines"
     )
+    # Copies of a page agree in everything, which makes no template; each different page counts once.
+    every, alike = outlines, ["host", F.xxhash64("outline").alias("print")]
+    outlines = materialize(outlines.groupBy(*alike).agg(*[F.first(c).alias(c) for c in ("layout", "size", "outline")]).drop("print"), "outlines")
     # The shortest page of the most frequent layout: template text is on that one too.
     layouts = outlines.groupBy("host", "layout").agg(F.count(F.lit(1)).alias("n"), F.min_by("outline", F.struct("size", "outline")).alias("outline"))
     chosen = layouts.groupBy("host").agg(F.max_by("outline", F.struct("n", "layout")).alias("chosen"), F.sum("n").alias("pages"))
@@ -111,7 +114,7 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
         same.join(chosen.select("host", "pages"), "host").where(F.col("same") >= CONSTANT * F.col("pages"))
         .groupBy("host").agg(F.sort_array(F.collect_list("node")).alias("constant"))
     )
-    slots = outlines.groupBy("host", "slot").agg(F.sum("chars").alias("chars")).groupBy("host").agg(F.max_by("slot", F.struct("chars", "slot")).alias("slot"))
+    slots = every.groupBy("host", "slot").agg(F.sum("chars").alias("chars")).groupBy("host").agg(F.max_by("slot", F.struct("chars", "slot")).alias("slot"))
     wrappers = slots.join(constant, "host", "left").join(chosen.select("host", "chosen"), "host", "left")
     return materialize(wrappers.withColumn("chosen", F.when(F.col("constant").isNotNull(), F.col("chosen"))), "wrappers")
 
@@ -128,14 +131,9 @@ def _regions(node: Node, path: str, slot: str | None) -> Iterator[tuple[Node, st
 
 
 def _template_texts(root: Node, chosen: str, constant: list[int]) -> set[int]:
-    """Hashes of this page's texts that are template, unless that is most of the chosen page.
-
-    Pages that are copies of each other agree in everything; that makes no template.
-    """
+    """Hashes of this page's texts that are template."""
     model = json.loads(chosen)
     texts, outline = list(_in_order(model)), _outline(root)
-    if 2 * len(constant) > sum(t is not None for t in texts):
-        return set()
     here, fixed = list(_in_order(outline)), set(constant)
     return {here[j] for i, j in align(_skeleton(model), _skeleton(outline)) if i in fixed and here[j] == texts[i]}
 

@@ -25,12 +25,16 @@ ASIDE_WORDS = {
     "consent", "disqus", "footer", "header", "masthead", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo",
     "related", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget",
 }
-DEEPEST = 60  # blocks nested deeper are read as if side by side
+HEADER_WORDS = {"banner", "header", "masthead"}  # of the page, but of an article where a class names both
+ARTICLE_WORDS = {"article", "content", "entry", "main", "post", "story"}
+COMMENT_WORDS = {"body", "comment", "comments", "item", "reader", "reply", "user"}
+DEEPEST = 60  # text of blocks nested deeper belongs to the last block above
 _TAG = re.compile(
-    r"""<(?:!--.*?(?:-->|\Z)|(script|style|textarea|title|iframe|noscript|svg|template|object|canvas|math)\b.*?(?:</\1\s*>|\Z)|[!?][^>]*>?"""
+    r"""<(?:!--.*?(?:-->|\Z)|(script|style|textarea|title|iframe|noscript|template|object|canvas)\b.*?(?:</\1\s*>|\Z)|[!?][^>]*>?"""
+    r"""|svg\b(?:[^<>"']|"[^"]*"|'[^']*')*(?:(?<=/)>|>(?:(?:(?!<svg\b).)*?</svg\s*>)?)|annotation(?:-xml)?\b(?:(?!<).)*</annotation(?:-xml)?\s*>"""
     r"""|(/?)([a-zA-Z][^\s/>]*)((?:[^<>"']|"[^"]*"|'[^']*')*)>)""", re.S | re.I,
 )
-_MARK = re.compile(r"""\b(class|id|role|hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
+_MARK = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 _WORDS = re.compile(r"[^a-z]+")
 
 
@@ -52,17 +56,28 @@ def _element(name: str, marks: str) -> Node:
             aside |= value.strip() in ASIDE_ROLES
         elif kind == "hidden":
             aside = True
-        else:
-            found = {w for w in _WORDS.split(value) if w}
-            aside |= bool(found & ASIDE_WORDS) and name not in ("html", "body", "article", "main")
-            words += sorted(found)
-    return Node(name, " ".join([name, *words]), aside)
+        elif kind in ("class", "id"):
+            for token in value.split():
+                found = {w for w in _WORDS.split(token) if w}
+                aside |= _names_aside(name, found)
+                words += found
+    return Node(name, " ".join([name, *sorted(words)]), aside)
+
+
+def _names_aside(name: str, words: set[str]) -> bool:
+    """Whether the words of one class or id name a part beside the article."""
+    if name in ("html", "body"):
+        return False
+    if name in ("article", "main"):
+        return bool(words & {"comment", "comments"}) and words <= COMMENT_WORDS
+    return bool(words & (ASIDE_WORDS - HEADER_WORDS if words & ARTICLE_WORDS else ASIDE_WORDS))
 
 
 def parse(html: str | None) -> Node:
     """The tree under the page's root. Broken markup is read as browsers roughly do."""
     root = Node("root")
-    stack: list[Node] = [root]  # open blocks
+    # Open blocks: their names, and the node that takes their text, None within an excluded deep block.
+    stack: list[tuple[str, Node | None]] = [("root", root)]
     inline: list[str] = []  # open inline elements that matter: links
     text: list[str] = []
     linked = 0
@@ -71,8 +86,8 @@ def parse(html: str | None) -> Node:
         nonlocal linked
         if text:
             whole = " ".join(unescape("".join(text)).split())
-            if whole:
-                stack[-1].children.append(Node("#", text=whole, linked=min(linked, len(whole))))
+            if whole and stack[-1][1] is not None:
+                stack[-1][1].children.append(Node("#", text=whole, linked=min(linked, len(whole))))
             text.clear()
         linked = 0
 
@@ -94,25 +109,27 @@ def parse(html: str | None) -> Node:
             flush()
             inline.clear()
             if closing:
-                depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].name == name), 0)
+                depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
                 if depth:
                     del stack[depth:]
                 continue
             if name in CLOSES:
                 closes, within = CLOSES[name]
                 for i in range(len(stack) - 1, 0, -1):
-                    if stack[i].name in within:
+                    if stack[i][0] in within:
                         break
-                    if stack[i].name in closes:
+                    if stack[i][0] in closes:
                         del stack[i:]
                         break
-            elif stack[-1].name == "p":
+            elif stack[-1][0] == "p":
                 stack.pop()
             if name not in VOID:
-                node = _element(name, marks)
-                stack[-1].children.append(node)
-                if len(stack) < DEEPEST:
-                    stack.append(node)
+                node, (above, holder) = _element(name, marks), stack[-1]
+                if len(stack) >= DEEPEST or holder is None:
+                    node = None if node.aside or name == "header" and above not in ("article", "main") else holder
+                else:
+                    holder.children.append(node)
+                stack.append((name, node))
     text.append(html[at:])
     flush()
     return root

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triplake.llm.corpus import slices
+from triplake.llm.corpus import slices, training_texts
 
 CHUNK = 16  # bytes that a filter sees at once
 STRIDE = 8  # so that neighbouring chunks share half of their bytes
@@ -62,10 +62,14 @@ def _symbols(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     joined = b"".join(b.ljust(int(n), b"\0") for b, n in zip(raw, places, strict=True))
     data = np.frombuffer(joined, np.uint8)
     repeated = np.zeros(len(data), bool)
+    # The first bytes of a text have nothing before them to repeat, whatever text comes before.
+    early = begins[:-1, None] + np.arange(LAGS[-1] + 3)
     for lag in LAGS:
         same = data[lag:] == data[:-lag]
         same[1:] &= same[:-1]
         same[2:] &= same[:-2]
+        alone = early[:, : lag + 3].ravel() - lag
+        same[alone[(alone >= 0) & (alone < len(same))]] = False
         repeated[lag:] |= same
     out = data.astype(np.int16)
     out[repeated] += 256
@@ -169,32 +173,19 @@ def fit(texts: list[str], labels: np.ndarray, epochs: int = 12, batch: int = 32,
     return network
 
 
-def fit_on_sample(labelled: DataFrame, text: str, label: str, key: str, rows: int = 4000, longest: int = 40_000) -> ByteNetwork:
-    """Train on at most `rows` labelled rows, drawn by a hash of their key.
+def fit_on_sample(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, rows: int = 4000) -> ByteNetwork:
+    """Train on the whole texts of at most `rows` labelled documents, drawn by a hash of their key.
 
-    The bound, and leaving out texts of over `longest` characters, hold for
-    training alone and keep what the driver gathers below rows x longest. Half of the sample is
-    taken from each label where there are enough. Rows without text or with a
-    label other than 0 and 1 are left out.
+    The bound holds for training alone. See `training_texts` for what is drawn.
     """
-    usable = labelled.where(F.col(text).isNotNull() & (F.length(text) <= longest))
-    taken = None
-    for value in (0, 1):
-        part = (
-            usable.where(F.col(label) == value)
-            .select(F.col(text).alias("text"), F.lit(value).alias("label"), F.xxhash64(F.col(key)).alias("draw"))
-            .orderBy("draw", F.xxhash64("text")).limit(rows // 2)
-        )
-        taken = part if taken is None else taken.unionAll(part)
-    sample = taken.toPandas().sort_values(["draw", "text"], kind="stable")
+    sample = training_texts(docs, labels, key, text, label, rows).toPandas().sort_values(["draw", "text"], kind="stable")
     return fit(sample["text"].tolist(), sample["label"].to_numpy())
 
 
 def quality_score(network: ByteNetwork, text: Column) -> Column:
     """The probability, 0 to 1, that a text is good; a null text counts as empty.
 
-    Works on one row at a time, so repeated rows get equal scores and other
-    columns of the table play no part.
+    A score depends on its text alone, so repeated rows get equal scores.
     """
     table = network.tables()
 

@@ -18,19 +18,17 @@ GOOD = 0.7  # quality from which on a document counts as good
 TOXIC = 0.5
 
 
-def _labelled(spark: SparkSession, root: str, label: str, divisor: int, held_out: int) -> DataFrame:
-    """Documents with their label, without the rows held out for measuring."""
-    labels = read(spark, root, "labels").where(id_remainder(F.col("doc_id"), divisor) != held_out)
-    labels = labels.groupBy("doc_id").agg(F.max(label).alias("label"))
-    return read(spark, root, "documents").select("doc_id", "text").join(labels, "doc_id")
+def _labels(spark: SparkSession, root: str, divisor: int, held_out: int) -> DataFrame:
+    """All labels but those of the rows held out for measuring."""
+    return read(spark, root, "labels").where(id_remainder(F.col("doc_id"), divisor) != held_out)
 
 
 def quality_model(spark: SparkSession, root: str) -> quality.ByteNetwork:
-    return quality.fit_on_sample(_labelled(spark, root, "quality", 4, 2), "text", "label", "doc_id")
+    return quality.fit_on_sample(read(spark, root, "documents"), _labels(spark, root, 4, 2), "doc_id", "text", "quality")
 
 
 def toxicity_model(spark: SparkSession, root: str) -> toxicity.TermMachine:
-    return toxicity.fit_on_sample(_labelled(spark, root, "toxic", 5, 0), "text", "label", "doc_id")
+    return toxicity.fit_on_sample(read(spark, root, "documents"), _labels(spark, root, 5, 0), "doc_id", "text", "toxic")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

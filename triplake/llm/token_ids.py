@@ -54,11 +54,13 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.vocabulary = self.tokenizer.get_vocab_size()
         with open(path, encoding="utf-8") as f:
             made = json.load(f)
         split = made["pre_tokenizer"] or {}
+        # Tokens with ids of their own wherever their name stands in a text, such as <|endoftext|>.
+        names = "|".join(regex.escape(t["content"]) for t in made["added_tokens"])
+        self.added = regex.compile(names) if names else None
         self.by_word = (
             made["normalizer"] is None and split.get("type") == "ByteLevel"
             and split.get("use_regex", True) and not split.get("add_prefix_space")
@@ -107,6 +109,10 @@ class Encoder:
         first, *rest = text.split(" ")
         return [first, *[" " + x for x in rest]]
 
+    def _whole(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
+        return [np.array([*x.ids, END_ID], "<u4").tobytes() for x in found]
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers, the closing id last.
 
@@ -114,8 +120,12 @@ class Encoder:
         """
         texts = [t or "" for t in texts]
         if not self.by_word:
-            found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-            return [np.array([*x.ids, END_ID], "<u4").tobytes() for x in found]
+            return self._whole(texts)
+        whole = [i for i, t in enumerate(texts) if self.added and self.added.search(t)]
+        if whole:
+            found = dict(zip(whole, self._whole([texts[i] for i in whole]), strict=True))
+            others = iter(self.encode([t for i, t in enumerate(texts) if i not in found]))
+            return [found[i] if i in found else next(others) for i in range(len(texts))]
         if len(self.words) > KEPT_WORDS:
             self.words.clear()
         out = []

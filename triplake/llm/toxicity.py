@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triplake.llm.corpus import slices
+from triplake.llm.corpus import slices, training_texts
 
 BUCKETS = 1 << 20
 FACTORS = 4
@@ -177,23 +177,14 @@ def _bag_column(text: Column) -> Column:
     return bags(text)
 
 
-def fit_on_sample(labelled: DataFrame, text: str, label: str, key: str, rows: int = 6000, longest: int = 40_000) -> TermMachine:
-    """Train on at most `rows` labelled rows, drawn by a hash of their key.
+def fit_on_sample(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, rows: int = 6000) -> TermMachine:
+    """Train on the whole texts of at most `rows` labelled documents, drawn by a hash of their key.
 
-    Half of them come from each label where there are enough. The bound, and
-    leaving out texts of over `longest` characters, hold for training alone.
+    The bound holds for training alone; see `training_texts` for what is drawn.
     The driver gets the hashed terms of the sample, not its texts.
     """
-    usable = labelled.where(F.col(text).isNotNull() & (F.length(text) <= longest))
-    taken = None
-    for value in (0, 1):
-        part = (
-            usable.where(F.col(label) == value)
-            .select(F.col(text).alias("text"), F.lit(value).alias("label"), F.xxhash64(F.col(key)).alias("draw"), F.xxhash64(text).alias("tie"))
-            .orderBy("draw", "tie").limit(rows // 2)
-        )
-        taken = part if taken is None else taken.unionAll(part)
-    sample = taken.select("draw", "tie", "label", _bag_column(F.col("text")).alias("bag")).toPandas()
+    drawn = training_texts(docs, labels, key, text, label, rows)
+    sample = drawn.select("draw", F.xxhash64("text").alias("tie"), "label", _bag_column(F.col("text")).alias("bag")).toPandas()
     sample = sample.sort_values(["draw", "tie"], kind="stable")
     return fit([np.asarray(b, np.int64) for b in sample["bag"]], sample["label"].to_numpy())
 
@@ -206,12 +197,14 @@ def toxicity_score(machine: TermMachine, text: Column) -> Column:
     """
     used = np.flatnonzero((machine.weights != 0) | (machine.vectors != 0).any(axis=1))
     packed = (machine.offset, used, machine.weights[used], machine.vectors[used])
+    unpacked: list[TermMachine] = []
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        offset, at, weights, vectors = packed
-        worker = TermMachine(offset, np.zeros(BUCKETS), np.zeros((BUCKETS, FACTORS)))
-        worker.weights[at], worker.vectors[at] = weights, vectors
-        return pd.Series(score_texts(worker, texts.fillna("").tolist()))
+        if not unpacked:  # once per task; full tables are too large to send
+            offset, at, weights, vectors = packed
+            unpacked.append(TermMachine(offset, np.zeros(BUCKETS), np.zeros((BUCKETS, FACTORS))))
+            unpacked[0].weights[at], unpacked[0].vectors[at] = weights, vectors
+        return pd.Series(score_texts(unpacked[0], texts.fillna("").tolist()))
 
     return score(text)
