@@ -42,7 +42,7 @@ def plain_score(network, text):
 
 def test_quality_scores_equal_a_plain_loop_whatever_texts_are_beside():
     texts = ["One short sentence.", "One short sentence.", "", "la la la la la", "la la la la la", "é\0\0\0\0\0\0\0\0\0", "a" * 100, "tail", "tail"]
-    network = quality.fit(texts, np.arange(9) % 2, epochs=1)
+    network = quality._untrained(np.random.default_rng(3))
     network.weights *= 20
     want = [plain_score(network, t) for t in texts]
     assert np.allclose(quality.score_texts(network, texts), want, atol=1e-4)
@@ -88,7 +88,7 @@ def test_scores_of_odd_rows(spark, module):
     rows = [(1, None, "a"), (2, "", "b"), (3, "word " * 30_000, "c"), (4, "word", "d"), (4, "word", "d")]
     table = spark.createDataFrame(rows, "id int, text string, score string")
     if module is quality:
-        column = quality.quality_score(quality.fit(["good text", "!!"], np.array([1, 0]), epochs=1), F.col("text"))
+        column = quality.quality_score(quality._untrained(np.random.default_rng(3)), F.col("text"))
     else:
         column = toxicity.toxicity_score(toxicity.fit([], np.array([])), F.col("text"))
     got = table.select("id", column.alias("p")).orderBy("id").toPandas()

@@ -20,6 +20,7 @@ from triplake.schemas import REFINED_TRIP_COLUMNS
 from triplake.session import materialize, new_work_dir, use_utc
 from triplake.sinks import append_checked, ensure_database, publish_managed_table, write_path
 from triplake.sources import audit_trip_files, list_files, read_csv, read_parquet, read_table, read_trips
+from triplake.storage import finish_replacement
 
 
 @dataclass(frozen=True)
@@ -235,6 +236,54 @@ def publish_trips(spark: SparkSession, layout: Layout) -> None:
     publish_managed_table(trips, layout.table(GOLD_TRIP_TABLE), layout.table_format)
 
 
+def _silver_size(spark: SparkSession, layout: Layout) -> tuple[int, int]:
+    """Numbers of files and bytes in silver trip."""
+    finish_replacement(spark, layout.silver_trips)
+    found = list_files(spark, layout.silver_trips).agg(F.count(F.lit(1)).alias("files"), F.coalesce(F.sum("size"), F.lit(0)).alias("bytes")).first()
+    return found["files"], found["bytes"]
+
+
+def compact_silver_trips(spark: SparkSession, layout: Layout, file_bytes: int = 128 << 20) -> bool:
+    """Merge the small files that appends leave in silver trip; False if there is nothing to merge.
+
+    Afterwards files hold about `file_bytes` each. Input files are combined
+    without a shuffle; where silver is laid out in partitions, rows are dealt
+    by range so that a partition gets few files. No row changes, and a stop at
+    any point leaves every row readable once (`write_path`).
+    """
+    files, size = _silver_size(spark, layout)
+    wanted = max(1, round(size / file_bytes))
+    if files <= wanted:
+        return False
+    trips, parts = read_parquet(spark, layout.silver_trips), layout.silver_trip_partitions
+    merged = trips.repartitionByRange(wanted, *parts, R.PICKUP) if parts else trips.coalesce(wanted)
+    write_path(merged, layout.silver_trips, "overwrite", partition_by=parts)
+    return True
+
+
+def cluster_silver_trips(spark: SparkSession, layout: Layout, files: int = 72, file_bytes: int = 128 << 20) -> None:
+    """Rewrite silver trip so that filters on a pickup zone, a time or both read few files.
+
+    Time is cut into slices of about equal numbers of trips, as many as each
+    slice then has files. Inside a slice, trips are dealt to files by zone and
+    pickup, so that each file covers a short time and few zones; a zone that
+    holds a large part of all trips is spread over several files by time. The
+    rows stay the same. There are `files` files at least, of `file_bytes` at
+    most on average, and a stop at any point leaves every row readable once.
+    """
+    if layout.silver_trip_partitions:
+        raise ValueError("silver trip is laid out by partitions; clustering needs one folder")
+    files = max(files, -(-_silver_size(spark, layout)[1] // file_bytes))
+    trips = read_parquet(spark, layout.silver_trips)
+    slices, seconds = round(files**0.5), F.unix_timestamp(R.PICKUP)
+    ends = trips.agg(F.percentile_approx(seconds, [i / slices for i in range(1, slices)], 100 * slices)).first()[0] or []
+    # The place of a pickup among the slice ends; trips without one stand in the first slice.
+    at = F.size(F.filter(F.array(*map(F.lit, ends)), lambda end: end <= seconds)) if ends else F.lit(0)
+    order = ["slice", "PULocationID", R.PICKUP]
+    laid = trips.withColumn("slice", at).repartitionByRange(files, *order).sortWithinPartitions(*order).drop("slice")
+    write_path(laid, layout.silver_trips, "overwrite")
+
+
 MONTH_PARTITIONS = ("trip_year", "trip_month")
 
 

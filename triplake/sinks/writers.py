@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from triplake.session import materialize
+from triplake.storage import finish_replacement, replace_folder
 
 
 class SchemaMismatchError(ValueError):
@@ -37,18 +37,20 @@ def write_path(
     the partition columns last). `max_records_per_file` caps file size when
     input splits are large.
 
-    Spark empties the folder before it overwrites it, so the rows are computed
-    and written to the shared checkpoint folder first: a bad input file then
-    fails the job while the old rows are still there.
+    An overwrite that is stopped at any point leaves either the old or the new
+    rows to `read_parquet`; see `triplake.storage`. An append first finishes
+    such an overwrite.
     """
-    if mode == "overwrite":
-        df = materialize(df, "overwrite")
-    writer = df.write.format(fmt).mode(mode)
+    writer = df.write.format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
-    writer.save(path)
+    if mode == "overwrite":
+        replace_folder(df.sparkSession, path, writer.save)
+        return
+    finish_replacement(df.sparkSession, path)
+    writer.mode(mode).save(path)
 
 
 def _existing_schema(spark: SparkSession, path: str, fmt: str) -> T.StructType | None:

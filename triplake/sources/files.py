@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from triplake.schemas import RAW_TRIP_SCHEMA
+from triplake.storage import current_folders
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -55,8 +56,9 @@ def read_trips(
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet folder with the schema stored in its footers."""
-    return spark.read.parquet(path)
+    """A Parquet folder with the schema stored in its footers, whole even if its replacement was stopped."""
+    first, *others = [spark.read.parquet(folder) for folder in current_folders(spark, path)]
+    return first.unionByName(others[0]) if others else first
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
