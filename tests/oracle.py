@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-LAKE_TABLES = ["trip_records", "taxi_zones", "trip_types", "landed_files"]
+LAKE_TABLES = ["trip_records", "taxi_zones", "trip_types", "landed_files", "trip_arrivals"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -19,7 +19,8 @@ from triplake.plans.refined import REFINED_TRIPS_SQL, REJECTED_TRIPS_SQL
 from triplake.schemas import REFINED_TRIP_COLUMNS
 from triplake.session import materialize, new_work_dir, use_utc
 from triplake.sinks import append_checked, ensure_database, publish_managed_table, write_path
-from triplake.sources import audit_trip_files, list_files, read_csv, read_parquet, read_table, read_trips
+from triplake.sources import audit_trip_files, list_files, read_csv, read_csv_checked, read_parquet, read_table, read_trips
+from triplake.sources.files import DAMAGED
 from triplake.storage import finish_replacement
 
 
@@ -40,6 +41,8 @@ class Layout:
     # Optional layout of silver trip for large feeds, e.g. ("trip_year", "trip_month").
     silver_trip_partitions: tuple[str, ...] = ()
     max_records_per_file: int | None = None
+    # Where the zone export lies, if not in bronze's own folder.
+    bronze_zone_files: str | None = None
 
     # bronze inputs
     @property
@@ -48,7 +51,7 @@ class Layout:
 
     @property
     def bronze_zones(self) -> str:
-        return f"{self.bronze}/trip_zone"
+        return self.bronze_zone_files or f"{self.bronze}/trip_zone"
 
     @property
     def bronze_trips(self) -> str:
@@ -67,6 +70,10 @@ class Layout:
     def silver_trips(self) -> str:
         return f"{self.silver}/trip"
 
+    @property
+    def silver_zone_quarantine(self) -> str:
+        return f"{self.silver}/trip_zone_quarantine"
+
     @property
     def silver_quarantine(self) -> str:
         return f"{self.silver}/trip_quarantine"
@@ -88,6 +95,7 @@ class Layout:
         return f"{self.database}.{name}"
 
 
+ZONE_SCHEMA = "location_id int, borough string, zone string, service_zone string"
 GOLD_ZONE_TABLE = "trip_zone"
 GOLD_TRIP_TYPE_TABLE = "trip_type"
 GOLD_TRIP_TABLE = "trip_main_table"
@@ -105,6 +113,14 @@ def run_zones(spark: SparkSession, layout: Layout) -> None:
     write_path(df, layout.silver_zones, layout.silver_mode)
 
 
+def run_zones_checked(spark: SparkSession, layout: Layout) -> None:
+    """Bronze zone CSV -> silver, with damaged lines set aside as text in trip_zone_quarantine."""
+    lines = materialize(read_csv_checked(spark, layout.bronze_zones, ZONE_SCHEMA), "zone-lines")
+    damaged = F.col(DAMAGED).isNotNull()
+    write_path(R.refine_zones(lines.where(~damaged).drop(DAMAGED)), layout.silver_zones, layout.silver_mode)
+    write_path(lines.where(damaged).select(DAMAGED), layout.silver_zone_quarantine, layout.silver_mode)
+
+
 def refined_bronze_trips(spark: SparkSession, layout: Layout) -> DataFrame:
     """Every bronze trip file, at any depth, refined to the silver layout."""
     use_utc(spark)
@@ -293,7 +309,8 @@ def backfill_trip_month(spark: SparkSession, layout: Layout, corrected: DataFram
     Silver trip must be laid out by year and month, so that only that month's
     folder is replaced. Spark writes the new files beside the old ones and
     swaps the folder when all are complete. Rows of the feed picked up in
-    other months are an error, as is a feed without a valid trip.
+    other months are an error. A feed without a valid trip leaves the month
+    empty; silver is then replaced by its other months.
     """
     if layout.silver_trip_partitions != MONTH_PARTITIONS:
         raise ValueError(f"silver trip must be partitioned by {MONTH_PARTITIONS}")
@@ -301,7 +318,12 @@ def backfill_trip_month(spark: SparkSession, layout: Layout, corrected: DataFram
     refined = materialize(R.refine_trips(corrected).select(*REFINED_TRIP_COLUMNS), "corrected-month")
     inside = (F.col("trip_year") == year) & (F.col("trip_month") == month)
     seen = refined.agg(F.count(F.lit(1)).alias("rows"), F.count_if(inside).alias("inside")).first()
-    if seen["rows"] == 0 or seen["rows"] != seen["inside"]:
+    if seen["rows"] == 0:
+        others = read_parquet(spark, layout.silver_trips).where(~F.coalesce(inside, F.lit(False)))
+        write_path(others, layout.silver_trips, "overwrite", partition_by=MONTH_PARTITIONS)
+        publish_trips(spark, layout)
+        return
+    if seen["rows"] != seen["inside"]:
         raise ValueError(f"{seen['inside']} of {seen['rows']} valid trips lie in {year}-{month:02d}")
     writer = refined.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*MONTH_PARTITIONS).parquet(layout.silver_trips)

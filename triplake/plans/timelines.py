@@ -33,6 +33,34 @@ FROM forward d ASOF LEFT JOIN (SELECT DISTINCT PULocationID, lpep_pickup_datetim
 ON p.PULocationID = d.DOLocationID AND p.lpep_pickup_datetime >= d.lpep_dropoff_datetime
 """
 
+# What the streams give once all input is consumed.
+ZONE_BUSY_PERIODS_SQL = f"""
+WITH refined AS (SELECT PULocationID, lpep_pickup_datetime AS pickup FROM ({REFINED_TRIPS_SQL}) WHERE lpep_pickup_datetime IS NOT NULL),
+parted AS (SELECT *, coalesce(pickup - lag(pickup) OVER by_zone >= INTERVAL 60 MINUTES, true) AS opens FROM refined
+           WINDOW by_zone AS (PARTITION BY PULocationID ORDER BY pickup)),
+numbered AS (SELECT *, sum(opens::INT) OVER (PARTITION BY PULocationID ORDER BY pickup ROWS UNBOUNDED PRECEDING) AS period FROM parted)
+SELECT PULocationID, min(pickup) AS period_start, max(pickup) AS period_end, count(*) AS trips FROM numbered GROUP BY PULocationID, period
+"""
+
+_RECORD = ["lpep_pickup_datetime", "lpep_dropoff_datetime", "PULocationID", "DOLocationID", "passenger_count", "trip_distance", "total_amount"]
+RESENT_RECORD_MATCHES_SQL = f"""
+SELECT a.arrival_id, a.delivered_at, min_by(b.arrival_id, (b.delivered_at, b.arrival_id)) AS original_id, min(b.delivered_at) AS original_delivered_at
+FROM trip_arrivals a JOIN trip_arrivals b
+ON hash({", ".join("a." + c for c in _RECORD)}) = hash({", ".join("b." + c for c in _RECORD)})
+ AND {" AND ".join(f"a.{c} IS NOT DISTINCT FROM b.{c}" for c in _RECORD)}
+ AND (b.delivered_at, b.arrival_id) < (a.delivered_at, a.arrival_id) AND b.delivered_at >= a.delivered_at - INTERVAL 14 DAYS
+GROUP BY 1, 2
+"""
+
+SILENT_ZONE_ALERTS_SQL = """
+WITH looked AS (
+  SELECT d.delivered_at, t.PULocationID, max(t.lpep_pickup_datetime) AS last_pickup
+  FROM (SELECT DISTINCT delivered_at FROM trip_arrivals) d JOIN trip_arrivals t ON t.delivered_at <= d.delivered_at
+  WHERE t.lpep_pickup_datetime <= t.delivered_at GROUP BY 1, 2)
+SELECT PULocationID, last_pickup, min(delivered_at) AS alerted_at
+FROM looked WHERE last_pickup < delivered_at - INTERVAL 7 DAYS GROUP BY 1, 2
+"""
+
 
 def trips_under_way(spark: SparkSession, root: str) -> DataFrame:
     return T.trips_under_way(refine_trips(tables.trip_records(spark, root)))

@@ -6,6 +6,7 @@ from triplake.sources.files import (
     files_since,
     list_files,
     read_csv,
+    read_csv_checked,
     read_parquet,
     read_table,
     read_table_snapshot,
@@ -18,6 +19,7 @@ __all__ = [
     "files_since",
     "list_files",
     "read_csv",
+    "read_csv_checked",
     "read_parquet",
     "read_table",
     "read_table_snapshot",

@@ -35,6 +35,22 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return reader.csv(path)
 
 
+DAMAGED = "damaged_line"
+
+
+def read_csv_checked(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Headed CSV of known columns, with the exact text of damaged lines in `damaged_line`.
+
+    A line is damaged if it has another number of fields or a value of another
+    type; its other columns are then NULL, even where a part could be read. A
+    good line has a NULL there. Each line is judged on its own.
+    """
+    reader = spark.read.option("header", True).option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", DAMAGED)
+    lines = reader.schema(f"{schema}, {DAMAGED} string").csv(path)
+    good = F.col(DAMAGED).isNull()
+    return lines.select(*[F.when(good, F.col(c)).alias(c) for c in lines.columns if c != DAMAGED], DAMAGED)
+
+
 def read_trips(
     spark: SparkSession,
     path: str | list[str],

@@ -166,6 +166,22 @@ def distinct_records(raw: DataFrame, within: str | None = None, event_time: str
     return raw.withWatermark(event_time, within).dropDuplicatesWithinWatermark()
 
 
+def busy_periods(refined: DataFrame, gap_minutes: int = 60) -> DataFrame:
+    """(PULocationID, period_start, period_end, trips): runs of pickups less than `gap_minutes` apart.
+
+    A late pickup extends a period or joins two. Spark merges sessions that
+    touch, so they last a microsecond less than the gap, which parts pickups
+    exactly that far apart. Tasks merge their own sessions before the shuffle,
+    so that a busy zone sends one row per period.
+    """
+    refined.sparkSession.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
+    period = F.session_window(PICKUP, f"{gap_minutes * 60 - 1}.999999 seconds")
+    return (
+        refined.where(F.col(PICKUP).isNotNull()).groupBy("PULocationID", period)
+        .agg(F.min(PICKUP).alias("period_start"), F.max(PICKUP).alias("period_end"), F.count(F.lit(1)).alias("trips")).drop("session_window")
+    )
+
+
 def landed_data_files(listing: DataFrame) -> DataFrame:
     """Data files from a stream of storage listings, each path once."""
     return (
@@ -175,6 +191,11 @@ def landed_data_files(listing: DataFrame) -> DataFrame:
     )
 
 
+def fast_clocks(raw: DataFrame) -> DataFrame:
+    """The rows that `without_fast_clocks` leaves out, to be set aside."""
+    return raw.where(F.col(PICKUP) > F.col("_metadata.file_modification_time"))
+
+
 def without_fast_clocks(raw: DataFrame) -> DataFrame:
     """Rows of a `file_stream` less those whose pickup lies after their file landed.
 
@@ -205,7 +226,7 @@ def daily_counts_watermarked(refined: DataFrame, lateness: str = "2 days") -> Da
 
 
 def late_rows_writer(
-    spark: SparkSession, sink: str, state: str, lateness_seconds: int, before: str | None = None
+    spark: SparkSession, sink: str, state: str, lateness_seconds: int, before: str | None = None, landed: str | None = None
 ) -> Callable[[DataFrame, int], None]:
     """A `foreachBatch` function writing the rows that arrive behind the watermark.
 
@@ -213,8 +234,9 @@ def late_rows_writer(
     minus the allowed lateness, as Spark defines it. That maximum is kept as
     one small Parquet row per batch id under `state`, so a replayed batch
     reads the same watermark and rewrites the same output folder
-    (`batch_id=<n>`, which readers see as a column). Pickups from `before` on
-    come from bad meter clocks and do not move the watermark.
+    (`batch_id=<n>`, which readers see as a column). Pickups from `before` on,
+    or later than the time in the column `landed`, come from bad meter clocks
+    and do not move the watermark.
     """
 
     def previous_max(batch_id: int):
@@ -230,8 +252,10 @@ def late_rows_writer(
         # Without an earlier batch nothing is late; the empty output still gives readers the columns.
         watermark = F.lit(seen).cast("timestamp") - F.expr(f"INTERVAL {int(lateness_seconds)} SECONDS")
         late = batch.where(F.col(PICKUP) < watermark).withColumn("watermark", watermark)
-        late.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        late.drop(*filter(None, [landed])).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
         drives = F.lit(True) if before is None else F.col(PICKUP) < F.to_timestamp(F.lit(before))
+        if landed:
+            drives &= F.col(PICKUP) <= F.col(landed)
         batch_max = batch.agg(F.max(F.when(drives, F.col(PICKUP))).alias("m")).collect()[0]["m"]
         if seen is not None and (batch_max is None or seen > batch_max):
             batch_max = seen
@@ -244,10 +268,10 @@ def late_rows_writer(
 
 def start_late_rows(
     raw: DataFrame, sink: str, checkpoint: str, lateness_seconds: int = 2 * 86400, available_now: bool = True,
-    before: str | None = None,
+    before: str | None = None, landed: str | None = None,
 ) -> StreamingQuery:
     """Side output of the rows whose pickup is behind the watermark on arrival."""
     spark = raw.sparkSession
-    fn = late_rows_writer(spark, sink, f"{checkpoint}/watermarks", lateness_seconds, before)
+    fn = late_rows_writer(spark, sink, f"{checkpoint}/watermarks", lateness_seconds, before, landed)
     writer = raw.writeStream.option("checkpointLocation", f"{checkpoint}/query").foreachBatch(fn)
     return _trigger(writer, available_now).start()

@@ -14,6 +14,7 @@ TRIP_RECORDS = "trip_records"
 TAXI_ZONES = "taxi_zones"
 TRIP_TYPES = "trip_types"
 LANDED_FILES = "landed_files"
+TRIP_ARRIVALS = "trip_arrivals"
 
 
 def table_path(root: str, name: str) -> str:
@@ -40,3 +41,8 @@ def trip_types(spark: SparkSession, root: str) -> DataFrame:
 
 def landed_files(spark: SparkSession, root: str) -> DataFrame:
     return read_table_file(spark, root, LANDED_FILES)
+
+
+def trip_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Trip records as they were received, each with its number and the time of its delivery."""
+    return read_table_file(spark, root, TRIP_ARRIVALS)
