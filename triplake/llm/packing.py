@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from triplake.llm.token_files import id_bits, pack, unpack
 from triplake.llm.token_ids import encoder
 from triplake.session import materialize
 
@@ -50,14 +51,20 @@ def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.n
     return sequence, offset
 
 
-def token_pieces(docs: DataFrame, key: str, text: str, tokenizer: str, capacity: int) -> DataFrame:
+PIECE = "key long, piece int, start long, length long, ids_crc32 long"
+
+
+def token_pieces(docs: DataFrame, key: str, text: str, tokenizer: str, capacity: int, keep_ids: bool = False) -> DataFrame:
     """Every document's ids cut to `capacity`: key, piece, start, length, ids_crc32.
 
-    Only longer documents are cut; their first piece takes what full pieces leave.
+    Only longer documents are cut; their first piece takes what full pieces
+    leave. With `keep_ids` the ids come along, packed bit by bit (`piece_ids`).
     """
+    kept = ["ids"] if keep_ids else []
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokens = encoder(tokenizer)
+        bits = id_bits(tokens.vocabulary)
         for frame in frames:
             for a in range(0, len(frame), ROWS):
                 part, rows = frame.iloc[a : a + ROWS], []
@@ -66,24 +73,32 @@ def token_pieces(docs: DataFrame, key: str, text: str, tokenizer: str, capacity:
                     ends = range((n - 1) % capacity + 1, n + 1, capacity)
                     for piece, end in enumerate(ends):
                         start = max(0, end - capacity) if piece else 0
-                        rows.append((k, piece, start, end - start, crc32(ids[4 * start : 4 * end])))
-                out = pd.DataFrame(rows, columns=["key", "piece", "start", "length", "ids_crc32"])
+                        own = ids[4 * start : 4 * end]
+                        packed = [pack(np.frombuffer(own, "<u4"), bits)] if keep_ids else []
+                        rows.append((k, piece, start, end - start, crc32(own), *packed))
+                out = pd.DataFrame(rows, columns=["key", "piece", "start", "length", "ids_crc32", *kept])
                 yield out.astype({"key": "Int64"})
 
     rows = docs.select(F.col(key).cast("long").alias("k"), F.col(text).alias("t"))
-    return rows.mapInPandas(cut, "key long, piece int, start long, length long, ids_crc32 long")
+    return rows.mapInPandas(cut, PIECE + ", ids binary" * keep_ids)
+
+
+def piece_ids(packed: bytes, length: int, vocabulary: int) -> np.ndarray:
+    """The token ids of a piece that was kept with its ids."""
+    return unpack(packed, id_bits(vocabulary), length)
 
 
-def pack_documents(docs: DataFrame, key: str, text: str, tokenizer: str, capacity: int = 1024) -> DataFrame:
+def pack_documents(docs: DataFrame, key: str, text: str, tokenizer: str, capacity: int = 1024, keep_ids: bool = False) -> DataFrame:
     """Place every piece of every document in a sequence of at most `capacity` ids.
 
-    Gives the columns of `token_pieces` with sequence_id and offset. A null or
+    Gives the columns of `token_pieces` with sequence_id and offset; with
+    `keep_ids`, a sequence is its pieces' ids in order of offset. A null or
     empty text is its closing id alone; repeated rows and null keys are packed
     like any others; an empty table gives no rows; other columns are not read.
     Full pieces are sequences of their own. The others are dealt by row number,
     so that no key gathers in one task, into groups that are packed apart.
     """
-    pieces = materialize(token_pieces(docs, key, text, tokenizer, capacity), "pieces")
+    pieces = materialize(token_pieces(docs, key, text, tokenizer, capacity, keep_ids), "pieces")
     pieces = pieces.withColumn("row", F.monotonically_increasing_id())
     full = F.col("length") == capacity
     groups = max(1, -(-pieces.where(~full).count() // GROUP))
@@ -96,9 +111,8 @@ def pack_documents(docs: DataFrame, key: str, text: str, tokenizer: str, capacit
         frame["sequence_id"] = -1 - (frame["group"] * (1 << 32) + sequence)
         return frame.drop(columns=["group", "row"])
 
-    columns = "key long, piece int, start long, length long, ids_crc32 long"
-    packed = dealt.groupBy("group").applyInPandas(place, f"{columns}, offset long, sequence_id long")
+    packed = dealt.groupBy("group").applyInPandas(place, f"{PIECE}{', ids binary' * keep_ids}, offset long, sequence_id long")
     alone = pieces.where(full).drop("row").withColumn("offset", F.lit(0).cast("long"))
     alone = alone.withColumn("sequence_id", F.monotonically_increasing_id())
-    order = ["key", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    order = ["key", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", *["ids"] * keep_ids]
     return packed.select(order).unionAll(alone.select(order))

@@ -76,8 +76,8 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     return _packed(read(spark, root, "documents"))
 
 
-def _packed(docs: DataFrame) -> DataFrame:
-    found = packing.pack_documents(docs, "doc_id", "text", default_tokenizer(), 1024)
+def _packed(docs: DataFrame, keep_ids: bool = False) -> DataFrame:
+    found = packing.pack_documents(docs, "doc_id", "text", default_tokenizer(), 1024, keep_ids)
     return found.withColumnRenamed("key", "doc_id")
 
 
@@ -172,5 +172,5 @@ def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents' tokens placed in training sequences."""
-    return _packed(docs)
+    """The documents' tokens placed in training sequences, with their ids."""
+    return _packed(docs, keep_ids=True)

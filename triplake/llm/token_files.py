@@ -25,6 +25,11 @@ BLOCK = 1 << 16
 ROWS = 500  # documents encoded at a time
 
 
+def id_bits(vocabulary: int) -> int:
+    """The fewest bits that hold every id of a vocabulary."""
+    return max(1, int(vocabulary - 1).bit_length())
+
+
 def pack(ids: np.ndarray, bits: int) -> bytes:
     """`ids` as one run of bits, the highest bit of each id first."""
     octets = ids.astype(">u4").view(np.uint8).reshape(-1, 4)
@@ -45,14 +50,16 @@ def unpack(data: bytes, bits: int, count: int) -> np.ndarray:
 
 
 def _open_folder(uri: str):
+    """The store and place of a path, under the scheme by which PyArrow knows what Spark calls s3a."""
     from pyarrow import fs
 
-    return fs.FileSystem.from_uri(uri)
+    scheme, colon, rest = uri.partition(":")
+    return fs.FileSystem.from_uri({"s3a": "s3", "s3n": "s3"}.get(scheme, scheme) + colon + rest)
 
 
 def write_file(path: str, documents: Iterator[tuple[int | None, bytes]], vocabulary: int) -> tuple[int, int]:
     """Write (key, little-endian ids) pairs; gives the numbers of documents and ids."""
-    bits = max(1, int(vocabulary - 1).bit_length())
+    bits = id_bits(vocabulary)
     store, place = _open_folder(path)
     places, keys, lengths = [len(MARK)], [], []
     waiting, held, total = [], 0, 0
