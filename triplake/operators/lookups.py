@@ -36,6 +36,14 @@ def zone_names(zones: DataFrame) -> DataFrame:
     )
 
 
+def one_row_per_zone(zones: DataFrame) -> DataFrame:
+    """One row per code with all names: that of the least zone, then borough, then service zone, NULL last."""
+    names = ["zone", "borough", "service_zone"]
+    order = F.struct(*[x for c in names for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))])
+    best = zones.groupBy("location_id").agg(F.min(order).alias("best"))
+    return best.select("location_id", *[F.col(f"best.{c}").alias(c) for c in ("borough", "zone", "service_zone")])
+
+
 def trip_type_labels(trip_types: DataFrame) -> DataFrame:
     """One (trip_type, trip_description) row per code: the least non-NULL label."""
     return trip_types.groupBy(F.col("trip_type").cast("bigint").alias("trip_type")).agg(

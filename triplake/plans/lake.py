@@ -8,6 +8,7 @@ write: no shuffle), publishing is a set of copies.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +16,15 @@ from pyspark.sql import functions as F
 
 from triplake import tables
 from triplake.operators import refine as R
+from triplake.operators.history import updated_history
+from triplake.operators.lookups import one_row_per_zone
 from triplake.plans.refined import REFINED_TRIPS_SQL, REJECTED_TRIPS_SQL
 from triplake.schemas import REFINED_TRIP_COLUMNS
 from triplake.session import materialize, new_work_dir, use_utc
-from triplake.sinks import append_checked, ensure_database, publish_managed_table, write_path
-from triplake.sources import audit_trip_files, list_files, read_csv, read_csv_checked, read_parquet, read_table, read_trips
+from triplake.sinks import append_checked, drop_old_versions, ensure_database, publish_managed_table, write_path
+from triplake.sources import audit_trip_files, list_files, read_csv, read_csv_checked, read_parquet, read_table, read_table_snapshot, read_trips
 from triplake.sources.files import DAMAGED
-from triplake.storage import finish_replacement
+from triplake.storage import current_folders, finish_replacement
 
 
 @dataclass(frozen=True)
@@ -330,6 +333,60 @@ def backfill_trip_month(spark: SparkSession, layout: Layout, corrected: DataFram
     publish_trips(spark, layout)
 
 
+ZONE_HISTORY_TABLE = "trip_zone_history"
+
+
+def publish_zone_history(spark: SparkSession, layout: Layout, export: DataFrame, on: dt.date) -> None:
+    """Bring gold's history of zone names up to an export of the lookup dated `on`.
+
+    The lookup is reduced to one row per code. Publishing the latest export
+    again changes nothing; an older one than the last is refused.
+    """
+    ensure_database(spark, layout.database, layout.database_location)
+    name = layout.table(ZONE_HISTORY_TABLE)
+    known = read_table_snapshot(spark, name) if spark.catalog.tableExists(name) else None
+    if known is not None:
+        last = known.agg(F.greatest(F.max("valid_from"), F.max("valid_to"))).first()[0]
+        if last is not None and on < last:
+            raise ValueError(f"the history already holds an export of {last}")
+    publish_managed_table(updated_history(known, one_row_per_zone(export), "location_id", on), name, layout.table_format)
+
+
+def purge_trips_before(spark: SparkSession, layout: Layout, cutoff: str) -> DataFrame:
+    """Remove trips picked up before `cutoff` from bronze, silver and gold; say how many each layer held.
+
+    Gives (layer, rows_before, rows_purged, rows_kept, oldest_pickup). Trips
+    without a pickup stay. Silver and bronze are replaced by what they keep, so
+    a stop at any point loses nothing (`triplake.storage`) and the next run
+    completes the purge. Replaced versions of gold are dropped, as they hold
+    purged trips too. A layer without such trips is not rewritten.
+    """
+    use_utc(spark)
+    old = F.coalesce(F.col(R.PICKUP) < F.to_timestamp(F.lit(cutoff)), F.lit(False))
+
+    def bronze() -> DataFrame:
+        paths = current_folders(spark, layout.bronze_trips)
+        return spark.read.option("recursiveFileLookup", True).option("mergeSchema", True).parquet(*paths)
+
+    def silver() -> DataFrame:
+        return read_parquet(spark, layout.silver_trips)
+
+    table, parts = layout.table(GOLD_TRIP_TABLE), layout.silver_trip_partitions
+    layers = {
+        "bronze": (bronze, lambda kept: write_path(kept, layout.bronze_trips, "overwrite")),
+        "silver": (silver, lambda kept: write_path(kept, layout.silver_trips, "overwrite", partition_by=parts)),
+        "gold": (lambda: read_table_snapshot(spark, table), lambda kept: publish_managed_table(kept, table, layout.table_format)),
+    }
+    found = []
+    for layer, (read, replace) in layers.items():
+        rows = read().agg(F.count(F.lit(1)).alias("all"), F.count_if(old).alias("old"), F.min(F.when(~old, F.col(R.PICKUP))).alias("oldest")).first()
+        if rows["old"]:
+            replace(read().where(~old))
+        found.append((layer, rows["all"], rows["old"], rows["all"] - rows["old"], rows["oldest"]))
+    drop_old_versions(spark, layout.database)
+    return spark.createDataFrame(found, "layer string, rows_before long, rows_purged long, rows_kept long, oldest_pickup timestamp")
+
+
 def run_all(spark: SparkSession, layout: Layout) -> DataFrame:
     """Refine trip types, zones and trips, then publish; a failing stage stops the rest.
 

@@ -8,6 +8,8 @@ from triplake import tables
 from triplake.operators import route_sets
 from triplake.operators import timelines as T
 from triplake.operators.refine import refine_trips
+from triplake.operators.release import public_release
+from triplake.plans.analytics import ZONE_NAMES_CTE
 from triplake.plans.refined import REFINED_TRIPS_SQL
 from triplake.session import materialize
 
@@ -62,6 +64,25 @@ FROM looked WHERE last_pickup < delivered_at - INTERVAL 7 DAYS GROUP BY 1, 2
 """
 
 
+PUBLIC_TRIP_RELEASE_SQL = f"""
+WITH t AS (SELECT *, hour(lpep_pickup_datetime)::INT AS pickup_hour FROM ({REFINED_TRIPS_SQL}) WHERE lpep_pickup_datetime IS NOT NULL),
+{ZONE_NAMES_CTE},
+a AS (SELECT *, count(*) OVER (PARTITION BY PULocationID, DOLocationID, trip_pickup_date, pickup_hour) >= 5 AS one FROM t),
+b AS (SELECT *, NOT one AND count(*) FILTER (NOT one) OVER (PARTITION BY PULocationID, DOLocationID, trip_pickup_date) >= 5 AS two FROM a),
+c AS (SELECT b.*, p.borough AS pickup_borough, d.borough AS dropoff_borough FROM b
+      LEFT JOIN zone_names p ON p.location_id = PULocationID LEFT JOIN zone_names d ON d.location_id = DOLocationID)
+SELECT 1 AS level, trip_pickup_date, pickup_hour, PULocationID, DOLocationID, NULL::VARCHAR AS pickup_borough, NULL::VARCHAR AS dropoff_borough,
+       count(*) AS trips, sum(total_amount) AS revenue FROM c WHERE one GROUP BY ALL
+UNION ALL SELECT 2, trip_pickup_date, NULL, PULocationID, DOLocationID, NULL, NULL, count(*), sum(total_amount) FROM c WHERE two GROUP BY ALL
+UNION ALL SELECT 3, trip_pickup_date, NULL, NULL, NULL, pickup_borough, dropoff_borough, count(*), sum(total_amount)
+FROM c WHERE NOT one AND NOT two GROUP BY ALL HAVING count(*) >= 5
+"""
+
+
+def public_trip_release(spark: SparkSession, root: str) -> DataFrame:
+    return public_release(refine_trips(tables.trip_records(spark, root)), tables.taxi_zones(spark, root))
+
+
 def trips_under_way(spark: SparkSession, root: str) -> DataFrame:
     return T.trips_under_way(refine_trips(tables.trip_records(spark, root)))
 
