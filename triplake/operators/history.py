@@ -26,15 +26,19 @@ def updated_history(history: DataFrame | None, export: DataFrame, key: str, on:
     day, values = F.lit(on).cast("date"), [c for c in export.columns if c != key]
     if history is None:
         return export.select("*", day.alias("valid_from"), F.lit(None).cast("date").alias("valid_to"))
-    # A key is never null, so its side is present where the join finds a row there.
-    was, now = F.col("old.valid_from").isNotNull(), F.col("new.present")
-    current = history.where(F.col("valid_to").isNull()).alias("old").join(export.withColumn("present", F.lit(True)).alias("new"), key, "full_outer")
-    kept = was & F.coalesce(now, F.lit(False)) & _same(values, "old", "new")
-    ended = current.where(was & (kept | (F.col("old.valid_from") < day))).select(
-        key, *[F.col(f"old.{c}").alias(c) for c in values], F.col("old.valid_from").alias("valid_from"), F.when(~kept, day).alias("valid_to")
-    )
-    begun = current.where(now & ~kept).select(key, *[F.col(f"new.{c}").alias(c) for c in values], day.alias("valid_from"), F.lit(None).cast("date").alias("valid_to"))
-    return history.where(F.col("valid_to").isNotNull()).unionByName(ended).unionByName(begun)
+    # Only rows that still hold meet the export; a side is present where its first date or mark is.
+    meet = [key, "open"]
+    old = history.withColumn("open", F.col("valid_to").isNull()).alias("old")
+    both = old.join(export.withColumns({"open": F.lit(True), "present": F.lit(True)}).alias("new"), meet, "full_outer")
+    was, now = F.col("valid_from").isNotNull(), F.coalesce("present", F.lit(False))
+    kept = was & (~F.col("open") | (now & _same(values, "old", "new")))
+
+    def row(side: str, start: Column, end: Column) -> Column:
+        return F.struct(key, *[F.col(f"{side}.{c}").alias(c) for c in values], start.alias("valid_from"), end.cast("date").alias("valid_to"))
+
+    before = F.when(kept, row("old", F.col("valid_from"), F.col("valid_to"))).when(was & (F.col("valid_from") < day), row("old", F.col("valid_from"), day))
+    after = F.when(now & ~kept, row("new", day, F.lit(None)))
+    return both.select(F.inline(F.array_compact(F.array(before, after))))
 
 
 def count_in_period(history: DataFrame, key: str, events: DataFrame, event_key: str, day: str, name: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ from triplake.operators import refine as R
 from triplake.operators.history import updated_history
 from triplake.operators.lookups import one_row_per_zone
 from triplake.plans.refined import REFINED_TRIPS_SQL, REJECTED_TRIPS_SQL
-from triplake.schemas import REFINED_TRIP_COLUMNS
+from triplake.schemas import RAW_TRIP_SCHEMA, REFINED_TRIP_COLUMNS
 from triplake.session import materialize, new_work_dir, use_utc
 from triplake.sinks import append_checked, drop_old_versions, ensure_database, publish_managed_table, write_path
 from triplake.sources import audit_trip_files, list_files, read_csv, read_csv_checked, read_parquet, read_table, read_table_snapshot, read_trips
@@ -249,9 +250,19 @@ def run_publish(spark: SparkSession, layout: Layout) -> None:
     publish_trips(spark, layout)
 
 
+def silver_trips(spark: SparkSession, layout: Layout) -> DataFrame:
+    """Silver trip as it stands; without rows where a folder laid out in partitions holds no file yet."""
+    try:
+        return read_parquet(spark, layout.silver_trips)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return R.refine_trips(spark.createDataFrame([], RAW_TRIP_SCHEMA))
+
+
 def publish_trips(spark: SparkSession, layout: Layout) -> None:
     """Silver trip to its gold table, columns in their declared order however silver is laid out."""
-    trips = read_parquet(spark, layout.silver_trips).select(*REFINED_TRIP_COLUMNS)
+    trips = silver_trips(spark, layout).select(*REFINED_TRIP_COLUMNS)
     publish_managed_table(trips, layout.table(GOLD_TRIP_TABLE), layout.table_format)
 
 
@@ -322,7 +333,7 @@ def backfill_trip_month(spark: SparkSession, layout: Layout, corrected: DataFram
     inside = (F.col("trip_year") == year) & (F.col("trip_month") == month)
     seen = refined.agg(F.count(F.lit(1)).alias("rows"), F.count_if(inside).alias("inside")).first()
     if seen["rows"] == 0:
-        others = read_parquet(spark, layout.silver_trips).where(~F.coalesce(inside, F.lit(False)))
+        others = silver_trips(spark, layout).where(~F.coalesce(inside, F.lit(False)))
         write_path(others, layout.silver_trips, "overwrite", partition_by=MONTH_PARTITIONS)
         publish_trips(spark, layout)
         return
@@ -427,7 +438,6 @@ def run_trips_incremental(
     Silver trip written this way is read through its `_spark_metadata` log,
     so it should not also receive batch appends.
     """
-    from triplake.schemas import RAW_TRIP_SCHEMA
     from triplake.streaming import jobs as S
 
     raw = S.file_stream(spark, layout.bronze_trips, RAW_TRIP_SCHEMA, files_per_batch)
