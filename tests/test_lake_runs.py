@@ -120,10 +120,13 @@ def test_backfill_replaces_one_month_only(spark, tmp_root):
         for trips in (spark.table("backfill.trip_main_table"), spark.read.parquet(layout.silver_trips)):
             got = sorted((r.trip_month or 0, r.total_amount) for r in trips.collect())
             assert got == [(0, 10.0), (3, 12.0), (4, 10.0), (4, 10.0)]
-    for wrong in (raw_trips(spark, [april]), raw_trips(spark, [march], trip_distance=0.0)):
-        with pytest.raises(ValueError):
-            lake.backfill_trip_month(spark, layout, wrong, 2024, 3)
+    with pytest.raises(ValueError):
+        lake.backfill_trip_month(spark, layout, raw_trips(spark, [april]), 2024, 3)
     assert spark.read.parquet(layout.silver_trips).count() == 4
+    for _ in range(2):  # a corrected feed without a valid trip leaves the month empty
+        lake.backfill_trip_month(spark, layout, raw_trips(spark, [march], trip_distance=0.0), 2024, 3)
+        for trips in (spark.table("backfill.trip_main_table"), spark.read.parquet(layout.silver_trips)):
+            assert sorted(r.trip_month or 0 for r in trips.collect()) == [0, 4, 4]
 
 
 def test_mart_has_one_row_per_code(spark, tmp_root):
