@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -50,19 +49,6 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(uri: str) -> str:
-    """Strip a `file:` scheme so Python can touch a local test folder."""
-    if uri.startswith("file://"):
-        return uri[len("file://") :]
-    if uri.startswith("file:"):
-        return uri[len("file:") :]
-    return uri
-
-
-def exists_local(uri: str) -> bool:
-    return os.path.exists(local_path(uri))
-
-
 # Lookups are joined to trips by broadcast only when they are proven small.
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
