@@ -63,6 +63,16 @@ SELECT PULocationID, last_pickup, min(delivered_at) AS alerted_at
 FROM looked WHERE last_pickup < delivered_at - INTERVAL 7 DAYS GROUP BY 1, 2
 """
 
+DAILY_TOTALS_RESTATED_SQL = f"""
+WITH sent AS (SELECT *, row_number() OVER (PARTITION BY {", ".join(_RECORD)} ORDER BY delivered_at, arrival_id) AS copy FROM trip_arrivals),
+added AS (
+  SELECT lpep_pickup_datetime::DATE AS day, delivered_at, count(*) AS trips, sum(total_amount) AS revenue FROM sent
+  WHERE copy = 1 AND lpep_pickup_datetime <= delivered_at AND trip_distance > 0 AND total_amount > 0 AND passenger_count > 0
+  GROUP BY 1, 2)
+SELECT day AS trip_pickup_date, delivered_at AS published_at, (sum(trips) OVER so_far)::BIGINT AS trips, sum(revenue) OVER so_far AS revenue,
+       lead(delivered_at) OVER so_far AS superseded_at
+FROM added WINDOW so_far AS (PARTITION BY day ORDER BY delivered_at)
+"""
 
 PUBLIC_TRIP_RELEASE_SQL = f"""
 WITH t AS (SELECT *, hour(lpep_pickup_datetime)::INT AS pickup_hour FROM ({REFINED_TRIPS_SQL}) WHERE lpep_pickup_datetime IS NOT NULL),
