@@ -115,6 +115,22 @@ def test_pairs_inside_a_dense_cluster_are_found(spark):
     assert (got["component"] == [label[i] for i in range(len(rows))]).mean() >= 0.998
 
 
+@pytest.mark.parametrize("noise", [0.02, 0.3])
+def test_windows_join_all_that_share_a_run(noise):
+    rng = np.random.default_rng(9)
+    centres = rng.normal(size=(30, 8))
+    rows = centres[rng.integers(0, 30, 900)] + rng.normal(size=(900, 8)) * noise
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    runs = np.repeat([0, 1, 2, 3], [40, 500, 60, 300])
+    names = np.arange(900) + 5000
+    found = [(int(a), int(b)) for part in vector_duplicates._window_links(names, runs, unit, 0.95) for a, b in zip(*part, strict=True)]
+    near = {(a, b) for a, b in np.argwhere(np.triu(unit @ unit.T >= 0.95, 1)).tolist()}
+    label = smallest_reachable(names.tolist(), found)
+    assert all(label[a + 5000] == label[b + 5000] for a, b in near if runs[a] == runs[b] or b - a <= vector_duplicates.WINDOW)
+    whole = smallest_reachable(range(900), near)
+    assert all(whole[a - 5000] == whole[b - 5000] for a, b in found)
+
+
 def test_neighbours_reach_nine_in_ten(spark):
     import_on_workers(spark)
     rows, table = _vectors(spark)

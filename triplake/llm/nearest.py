@@ -23,7 +23,6 @@ ORDERED = 64  # nearest pivots that describe a vector
 RERANKED = 0.12  # share of the vectors that is compared by distance
 LEAST = 100  # of each block, at least so many
 BLOCK = 1024
-MOST_BLOCKS = 8192  # beyond that, blocks grow instead
 
 
 def pivot_order(vectors: np.ndarray, pivots: np.ndarray, ordered: int = ORDERED) -> np.ndarray:
@@ -64,10 +63,11 @@ def _search(k: int, pivots: int, share: float):
             index = InvertedFile(np.stack(held["order"].to_numpy()), pivots)
             best = min(len(held), max(LEAST, k + 1, int(np.ceil(share * len(held)))))
             for query, row, order, v in zip(asked["keys"], asked["row"], asked["order"], stacked(asked["v"]), strict=True):
-                near = np.argpartition(index.footrule(order), best - 1)[:best]
+                apart = index.footrule(order)
+                near = np.flatnonzero(apart <= np.partition(apart, best - 1)[best - 1])  # with all that tie for the last place
                 distance = np.sqrt(((vectors[near] - v) ** 2).sum(axis=1))
                 # Each vector has a key at least, and one of them may be the query's own.
-                close = distance <= np.partition(distance, min(k, best - 1))[min(k, best - 1)]
+                close = distance <= np.partition(distance, min(k, len(near) - 1))[min(k, len(near) - 1)]
                 near, distance = near[close], distance[close]
                 named, distance = np.concatenate(keys[near]), np.repeat(distance, [len(x) for x in keys[near]])
                 first = np.lexsort((named, distance))
@@ -116,7 +116,7 @@ def nearest_neighbours(
     index = materialize(distinct.withColumn("order", order("v")), "pivot-index").withColumn("row", F.monotonically_increasing_id())
     queries = good.where("is_query").select(F.array("key").alias("keys"), "v").withColumn("order", order("v"))
     queries = materialize(queries, "pivot-queries").withColumn("row", F.monotonically_increasing_id())
-    blocks = max(1, min(MOST_BLOCKS, -(-index.count() // BLOCK)))
+    blocks = max(1, -(-index.count() // BLOCK))
     groups = max(1, -(-queries.count() // query_block))
     held = index.select(
         F.pmod("row", F.lit(blocks)).alias("block"), F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"), F.lit(False).alias("asked"), *columns
