@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,6 +64,17 @@ def small_enough_to_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_R
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process wrote earlier in the same run (any Hadoop file system)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+# What `materialize` has written for the `materialize_alone` at work, if any.
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
+
 def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     """Write `df` as Parquet under the shared checkpoint folder and read it back.
 
@@ -70,6 +83,28 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     readable if the executor that wrote them is lost.
     """
     spark = df.sparkSession
-    path = new_work_dir(spark, label)
+    path, steps = new_work_dir(spark, label), _written.get()
+    if steps is not None:
+        steps.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame], label: str = "stage") -> DataFrame:
+    """`materialize` what `build()` returns, then remove all that `materialize` wrote while it was built.
+
+    Of a job with many steps only the result stays under the checkpoint
+    folder, also when the job fails. Calls can be nested: what an inner one
+    returns lasts until the outer one is done.
+    """
+    steps: list[str] = []
+    try:
+        outer = _written.set(steps)
+        try:
+            result = build()
+        finally:
+            _written.reset(outer)
+        return materialize(result, label)
+    finally:
+        for path in steps:
+            remove_own_folder(spark, path)

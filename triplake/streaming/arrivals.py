@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from triplake.streaming.jobs import PICKUP, _remove_own_folder, _trigger
+from triplake.session import remove_own_folder
+from triplake.streaming.jobs import PICKUP, _trigger
 
 # (rows of the batch, state before it or None) -> (output, state after it)
 Step = Callable[[DataFrame, DataFrame | None], tuple[DataFrame, DataFrame]]
@@ -38,7 +39,7 @@ def run_with_state(stream: DataFrame, step: Step, sink: str, checkpoint: str, av
             batch.unpersist()
         made.append(f"{checkpoint}/state/{number}")
         while len(made) > 2:  # the state before this batch is needed to run it again
-            _remove_own_folder(spark, made.pop(0))
+            remove_own_folder(spark, made.pop(0))
 
     writer = stream.writeStream.option("checkpointLocation", f"{checkpoint}/query").foreachBatch(run)
     return _trigger(writer, available_now).start()

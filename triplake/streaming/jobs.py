@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from triplake.operators import refine as R
-from triplake.session import use_utc
+from triplake.session import remove_own_folder, use_utc
 from triplake.sinks.writers import TRANSACTIONAL_FORMATS, publish_table
 from triplake.sources.files import is_data_file
 
@@ -76,13 +76,6 @@ def snapshot_to_files(
     return _trigger(writer, available_now).start()
 
 
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process wrote earlier in the same run (any Hadoop file system)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
-
-
 def snapshot_to_table(
     df: DataFrame,
     name: str,
@@ -108,7 +101,7 @@ def snapshot_to_table(
             return
         made.append(version)
         while len(made) > keep_versions:
-            _remove_own_folder(spark, made.pop(0))
+            remove_own_folder(spark, made.pop(0))
 
     writer = df.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(writer, available_now).start()

@@ -8,9 +8,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from triplake.operators import refine as R
+from triplake.session import remove_own_folder
 from triplake.sinks.writers import publish_table
 from triplake.streaming.arrivals import OWN
-from triplake.streaming.jobs import PICKUP, _remove_own_folder, _trigger
+from triplake.streaming.jobs import PICKUP, _trigger
 
 ADDED = "trip_pickup_date date, published_at timestamp, trips bigint, revenue double"
 
@@ -94,7 +95,7 @@ def restate_daily_totals(stream: DataFrame, table: str, set_aside: str, checkpoi
         so_far = stored(spark, "added", f"{ADDED}, batch int").where(of_batch <= number)
         made.append(publish_table(published_totals(so_far), table))
         while len(made) > 2:  # someone may still read the version before
-            _remove_own_folder(spark, made.pop(0))
+            remove_own_folder(spark, made.pop(0))
 
     writer = stream.writeStream.option("checkpointLocation", f"{checkpoint}/query").foreachBatch(run)
     return _trigger(writer, available_now).start()
