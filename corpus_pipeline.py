@@ -7,11 +7,13 @@ costs at most the stage at work.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from triplake.llm import queries
 from triplake.llm.corpus import import_on_workers, read
-from triplake.session import materialize
+from triplake.session import materialize_alone
 
 
 def drop_bad_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +56,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of `sf_dir`."""
-    docs = read(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply all stages to the documents of `sf_dir`; only the last one's result stays."""
+    *first, (last_name, last) = STAGES
+
+    def packed() -> DataFrame:
+        docs = read(spark, sf_dir, "documents")
+        for name, stage in first:
+            docs = materialize_alone(spark, partial(stage, spark, docs, sf_dir), name)
+        return last(spark, docs, sf_dir)
+
+    return materialize_alone(spark, packed, last_name)

@@ -1,5 +1,6 @@
 """The corpus jobs over the smallest tables: their columns, whole results and, for the pipeline, ids to train on."""
 
+import os
 from zlib import crc32
 
 import numpy as np
@@ -10,6 +11,7 @@ import corpus_pipeline
 from triplake.llm import packing, queries
 from triplake.llm.corpus import read
 from triplake.llm.token_ids import default_tokenizer, encoder
+from triplake.session import checkpoint_root, materialize
 
 # Job, its table, the columns that it promises first, and rows for each row of the table (None: not fixed).
 JOBS = [
@@ -44,7 +46,7 @@ def test_pipeline_stages_keep_rows_as_they_are_and_end_in_token_ids(spark, sf000
     docs = read(spark, sf0001, "documents")
     before = docs
     for name, stage in corpus_pipeline.STAGES[:-1]:
-        after = corpus_pipeline.materialize(stage(spark, before, sf0001), name)
+        after = materialize(stage(spark, before, sf0001), name)
         assert after.columns == docs.columns and after.count() > 0
         assert after.join(before, "doc_id", "left_anti").count() == 0, f"{name} made up documents"
         assert stage(spark, before.limit(0), sf0001).count() == 0
@@ -65,3 +67,12 @@ def test_stages_bear_odd_rows(spark, sf0001):
     rows = docs.unionByName(odd).unionByName(docs.limit(3))
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, rows, sf0001).count() >= 0, name
+
+
+def test_whole_pipeline_leaves_only_its_result(spark, sf0001):
+    root = checkpoint_root(spark).removeprefix("file:")
+    before = set(os.listdir(root))
+    packed = corpus_pipeline.run(spark, sf0001)
+    left = set(os.listdir(root)) - before
+    assert [name.rpartition("-")[0] for name in left] == [corpus_pipeline.STAGES[-1][0]]
+    assert packed.count() > 0 and {"doc_id", "ids"} <= set(packed.columns)
