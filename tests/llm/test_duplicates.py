@@ -157,3 +157,9 @@ def test_neighbours_among_many_copies_have_the_smallest_keys(spark):
     asked = [copies[3], copies[-1]]
     got = nearest.nearest_neighbours(table, "id", "v", F.col("id").isin(asked), k=5).orderBy("query", "rank").collect()
     assert [(r.query, r.key, r.score) for r in got] == [(q, i, 0.0) for q in asked for i in [c for c in copies if c != q][:5]]
+
+
+def test_visits_to_anchors_are_never_broadcast(spark):
+    prints = spark.range(100).selectExpr("xxhash64(id) AS print", "id AS rep")
+    plan = simhash.close_prints(prints)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

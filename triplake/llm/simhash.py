@@ -92,6 +92,17 @@ def _visits(prints: DataFrame) -> DataFrame:
     )
 
 
+def close_prints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """(a, b): the reps of every two fingerprints of `distinct` (print, rep) that differ in at most `max_bits` bits."""
+    visits = _visits(distinct)
+    home = visits.where("home").select("anchor", F.col("print").alias("first"), F.col("rep").alias("a"))
+    guest = visits.select("anchor", F.col("print").alias("second"), F.col("rep").alias("b"))
+    close = F.bit_count(F.col("first").bitwiseXOR(F.col("second"))) <= max_bits
+    # Each of two linked fingerprints visits the other's home, so one order is enough.
+    # Spark sizes the visits by the few fingerprints they come from and would broadcast them.
+    return home.hint("merge").join(guest, "anchor").where((F.col("first") < F.col("second")) & close).select("a", "b")
+
+
 def near_duplicates(docs: DataFrame, key: str, text: str, shingle: int = 3, max_bits: int = MAX_BITS) -> DataFrame:
     """(key, print, component) per row: its fingerprint and the smallest key it is linked to.
 
@@ -106,13 +117,7 @@ def near_duplicates(docs: DataFrame, key: str, text: str, shingle: int = 3, max_
         raise ValueError(f"anchors find fingerprints that differ in 0 to {MAX_BITS} bits")
     rows = materialize(docs.select(F.col(key).cast("long").alias("key"), fingerprint_column(F.col(text), shingle).alias("print")), "prints")
     distinct = materialize(rows.groupBy("print").agg(F.min("key").alias("rep")), "prints")
-    visits = _visits(distinct.dropna())
-    home = visits.where("home").select("anchor", F.col("print").alias("first"), F.col("rep").alias("a"))
-    guest = visits.select("anchor", F.col("print").alias("second"), F.col("rep").alias("b"))
-    close = F.bit_count(F.col("first").bitwiseXOR(F.col("second"))) <= max_bits
-    # Each of two linked fingerprints visits the other's home, so one order is enough.
-    links = home.join(guest, "anchor").where((F.col("first") < F.col("second")) & close).select("a", "b")
-    found = connected_components(links, "a", "b")
+    found = connected_components(close_prints(distinct.dropna(), max_bits), "a", "b")
     named = materialize(
         distinct.join(found, distinct["rep"] == found["node"], "left").select("print", F.coalesce("component", "rep").alias("component")), "prints"
     )
