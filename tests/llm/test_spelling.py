@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from triplake.llm.spelling import spelling_forms, word_occurrences
+from triplake.llm.spelling import near_words, spelling_forms, word_occurrences
 
 
 def one_edit(a, b):
@@ -52,3 +52,9 @@ def test_no_words_and_slow_chains(spark):
     assert spelling_forms(spark.createDataFrame([], "word string"), "word").count() == 0
     with pytest.raises(ValueError):
         spelling_forms(spark.createDataFrame([], "word string"), "word", times=1)
+
+
+def test_signs_are_never_broadcast(spark):
+    words = spark.range(100).selectExpr("concat('word', id) AS word", "id AS n")
+    plan = near_words(words)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

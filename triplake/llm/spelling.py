@@ -59,8 +59,9 @@ def near_words(words: DataFrame) -> DataFrame:
         F.struct(one.alias("word"), two.alias("other"), F.col("long.n").alias("other_n")),
         F.struct(two.alias("word"), one.alias("other"), F.col("short.n").alias("other_n")),
     )
+    # Spark sizes the signs by the few words they come from and would broadcast them.
     # Doubled letters let a pair share more than one sign.
-    return short.join(long, near).select(F.explode(ends).alias("end")).select("end.*").repartition("word").dropDuplicates(["word", "other"])
+    return short.hint("merge").join(long, near).select(F.explode(ends).alias("end")).select("end.*").repartition("word").dropDuplicates(["word", "other"])
 
 
 def _roots(forms: DataFrame) -> DataFrame:
@@ -72,7 +73,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     links = materialize(forms.select("word", F.col("form").alias("root")), "spelling-roots")
     while True:
         further = links.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        moved = links.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved"))
+        moved = links.hint("merge").join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved"))
         moved = materialize(moved, "spelling-roots")
         if moved.where("moved").limit(1).count() == 0:
             return moved.drop("moved")
@@ -104,4 +105,4 @@ def spelling_forms(occurrences: DataFrame, word: str, least: int = 5, often: int
         ), "spelling-forms",
     )
     roots = _roots(known.where("form is not null"))
-    return known.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return known.hint("merge").join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
