@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from triplake.sinks import writers
 from triplake.sinks import SchemaMismatchError, append_checked, ensure_database, publish_table, write_path
 
 
@@ -56,3 +57,24 @@ def test_orc_tables_are_replaced_through_versions(spark, tmp_root):
     assert first != second and spark.table(f"{db}.t").count() == 5
     assert spark.read.orc(first).count() == 3
     spark.sql(f"DROP DATABASE {db} CASCADE")
+
+
+def test_partitioned_writes_do_not_sort(spark, tmp_path, monkeypatch):
+    months = spark.range(0, 1200, 1, 1).select("id", (F.col("id") % 40).alias("month"))
+    months.limit(0).write.partitionBy("month").saveAsTable("by_month", path=f"{tmp_path}/by_month")
+    months.createOrReplaceTempView("months")
+    plans = []
+
+    def plan(session, _path):
+        plans.append(session.sql("EXPLAIN INSERT INTO by_month SELECT * FROM months").first()[0])
+
+    monkeypatch.setattr(writers, "finish_replacement", plan)
+    plan(spark, "")
+    try:
+        writers.write_path(months, f"{tmp_path}/out", partition_by=("month",))
+        plan(spark, "")
+    finally:
+        spark.sql("DROP TABLE by_month")
+    assert ["Sort" in p for p in plans] == [True, False, True]
+    # More months than files that may be open: the rest is sorted, and every row is there once.
+    assert sorted(spark.read.parquet(f"{tmp_path}/out").collect()) == sorted(months.collect())
