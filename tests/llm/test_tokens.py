@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from triplake.llm import packing, token_files
 from triplake.llm.corpus import import_on_workers
-from triplake.llm.token_ids import default_tokenizer, encoder
+from triplake.llm.token_ids import Encoder, default_tokenizer, encoder
 
 TEXTS = ["", None, "One  two\n\n three's 'quoted' x", " ", "<|endoftext|>", "word " * 3000, "same", "same", "déjà vu\t\r 1st"]
 
@@ -30,6 +30,14 @@ def test_ids_equal_those_of_the_whole_text(text):
     assert ids == [*plain_tokenizer().encode(text, add_special_tokens=False).ids, 2]
 
 
+def test_words_are_merged_once_whatever_follows_them():
+    tokens = Encoder(default_tokenizer())
+    texts = ["a word. word, word\nword", "a word! word.\nword; word"]
+    got = [np.frombuffer(x, "<u4").tolist() for x in tokens.encode(texts)]
+    assert got == [[*plain_tokenizer().encode(t, add_special_tokens=False).ids, 2] for t in texts]
+    assert sorted(w for w in tokens.words if "word" in w) == [" word", "word"]
+
+
 def test_names_of_added_tokens_get_their_own_ids():
     texts = ["a <|endoftext|> b", "plain", "<|endoftext|>", "<|endoftext|", "", "x<|endoftext|><|endoftext|>"]
     got = [np.frombuffer(x, "<u4").tolist() for x in encoder(default_tokenizer()).encode(texts)]

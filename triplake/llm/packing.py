@@ -17,12 +17,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from triplake.llm.corpus import slices
 from triplake.llm.token_files import id_bits, pack, unpack
-from triplake.llm.token_ids import encoder
+from triplake.llm.token_ids import TEXT_CHARS, encoder
 from triplake.session import materialize
 
 GROUP = 4096  # pieces packed together; about three sequences in a thousand are lost to that
-ROWS = 500
 
 
 def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -66,9 +66,10 @@ def token_pieces(docs: DataFrame, key: str, text: str, tokenizer: str, capacity:
         tokens = encoder(tokenizer)
         bits = id_bits(tokens.vocabulary)
         for frame in frames:
-            for a in range(0, len(frame), ROWS):
-                part, rows = frame.iloc[a : a + ROWS], []
-                for k, ids in zip(part["k"], tokens.encode(part["t"].tolist()), strict=True):
+            texts = [t or "" for t in frame["t"]]
+            for a, b in slices(texts, TEXT_CHARS):
+                rows = []
+                for k, ids in zip(frame["k"].iloc[a:b], tokens.encode(texts[a:b]), strict=True):
                     n = len(ids) // 4
                     ends = range((n - 1) % capacity + 1, n + 1, capacity)
                     for piece, end in enumerate(ends):

@@ -17,12 +17,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from triplake.llm.token_ids import encoder
+from triplake.llm.corpus import slices
+from triplake.llm.token_ids import TEXT_CHARS, encoder
 from triplake.session import materialize, new_work_dir
 
 MARK = b"BITIDS01"
 BLOCK = 1 << 16
-ROWS = 500  # documents encoded at a time
 
 
 def id_bits(vocabulary: int) -> int:
@@ -159,11 +159,11 @@ def write_token_files(docs: DataFrame, key: str, text: str, tokenizer: str, fold
         def encoded() -> Iterator[tuple[int | None, bytes]]:
             nonlocal count
             for frame in frames:
-                for a in range(0, len(frame), ROWS):
-                    part = frame.iloc[a : a + ROWS]
-                    count += len(part)
-                    keys = [None if pd.isna(k) else int(k) for k in part["k"]]
-                    yield from zip(keys, tokens.encode(part["t"].tolist()), strict=True)
+                texts = [t or "" for t in frame["t"]]
+                for a, b in slices(texts, TEXT_CHARS):
+                    count += b - a
+                    keys = [None if pd.isna(k) else int(k) for k in frame["k"].iloc[a:b]]
+                    yield from zip(keys, tokens.encode(texts[a:b]), strict=True)
 
         path = f"{folder}/part-{task.partitionId():06d}-{task.taskAttemptId()}.ids"
         documents, ids = write_file(path, encoded(), tokens.vocabulary)
